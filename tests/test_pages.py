@@ -71,3 +71,35 @@ def test_handmade_pages(spark):
     assert missing_pages(pages).count() == 0
     without_last = latest_pages(raw.where("since <> 1391153716000000000"))
     assert [tuple(r) for r in missing_pages(without_last).collect()] == []
+
+
+def test_rerun_adds_no_rows_and_newer_fetch_wins(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tickvane.sources.pages import archive_pages, read_archive
+
+    raw = spark.read.parquet(os.path.join(tables_dir("odd"), "raw_pages.parquet"))
+    out = os.path.join(scratch_dir, "ingest-rerun")
+    first = P.ingest_pages(spark, raw, out).count()
+    stored = spark.read.parquet(f"{out}/trades").count()
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    again = P.ingest_pages(spark, raw, out).count()
+    assert again == first
+    assert spark.read.parquet(f"{out}/trades").count() == stored
+    assert spark.read.parquet(f"{out}/quarantine").count() == quarantined
+
+    arch = os.path.join(scratch_dir, "archive-rerun")
+    archive_pages(raw, arch)
+    n = spark.read.parquet(arch).count()
+    archive_pages(raw, arch)
+    assert spark.read.parquet(arch).count() == n
+    # A newer fetch of an archived cursor replaces the older one for readers.
+    newest = read_archive(spark, arch).orderBy("since").limit(1).collect()[0]
+    refetch = raw.where((F.col("since") == newest.since) & (F.col("symbol") == newest.symbol)).limit(1).withColumn(
+        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY")
+    )
+    archive_pages(refetch, arch)
+    seen = read_archive(spark, arch).where((F.col("since") == newest.since) & (F.col("symbol") == newest.symbol)).collect()
+    assert len(seen) == 1 and seen[0].fetched_at > newest.fetched_at
