@@ -55,20 +55,27 @@ def latest_pages(raw: DataFrame, keep_body: bool = False) -> DataFrame:
     return newest.select(*keep)
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per trade element: ``pos`` is its 0-based position; empty pages give no rows."""
-    return pages.select(*CURSOR, "fetched_at", F.posexplode("trades").alias("pos", "element")).withColumn(
+def flatten_pages(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per trade element: ``pos`` is its 0-based position.
+
+    An empty page gives no rows, or with ``keep_empty`` one marker row with a
+    null ``pos``, so that stores can tell a newer empty fetch of a cursor
+    from no fetch at all.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return pages.select(*CURSOR, "fetched_at", explode("trades").alias("pos", "element")).withColumn(
         "pos", F.col("pos").cast("int")
     )
 
 
-def pages_to_trades(pages: DataFrame) -> DataFrame:
+def pages_to_trades(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Typed trades of pages: price, amount, time, side and order type by position.
 
     A missing, empty or non-numeric element gives null in its column and
-    keeps the row.
+    keeps the row. ``keep_empty`` adds a marker row (null ``pos``) for each
+    page without trades.
     """
-    flat = flatten_pages(pages)
+    flat = flatten_pages(pages, keep_empty)
     e = F.col("element")
     return flat.select(
         *CURSOR,
