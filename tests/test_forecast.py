@@ -1,0 +1,81 @@
+"""Automatic ARIMA: model recovery on seeded series and the jobs over the tables."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+
+from tests.conftest import tables_dir
+from tickvane.operators import _arima as A
+from tickvane.plans import forecast as FC
+
+
+def seeded(kind: str, seed: int, n: int = 366) -> np.ndarray:
+    # Made-up series for recovery tests: AR(1), MA(1) and a drifting random walk.
+    rng = np.random.default_rng(seed)
+    e = rng.standard_normal(n + 1)
+    if kind == "ar":
+        x = np.zeros(n)
+        for t in range(1, n):
+            x[t] = 0.6 * x[t - 1] + e[t]
+        return x + 100
+    if kind == "ma":
+        return 50 + e[1:] + 0.6 * e[:-1]
+    return 100 + np.cumsum(e[1:] + 0.3)
+
+
+@pytest.mark.parametrize("kind,order", [("ar", (1, 0, 0)), ("ma", (0, 0, 1))])
+def test_recovers_low_orders(kind, order):
+    hits = 0
+    for seed in range(5):
+        fit, status = A.auto_arima(seeded(kind, seed))
+        assert status == "ok"
+        hits += (fit.p, fit.d, fit.q) == order
+    assert hits >= 3
+
+
+def test_random_walk_is_differenced_and_intervals_widen():
+    x = seeded("rw", 3)
+    fit, _ = A.auto_arima(x)
+    assert fit.d == 1
+    mean, se = A.forecast(x, fit, 20)
+    assert np.all(np.diff(se) > 0)
+    if fit.p == 0 and fit.q == 0:
+        assert math.isclose(se[0], math.sqrt(fit.sigma2))
+
+
+def test_constant_series_gives_flat_forecast():
+    fit, status = A.auto_arima(np.full(50, 3.5))
+    assert status == "constant"
+    mean, se = A.forecast(np.full(50, 3.5), fit, 5)
+    assert np.all(mean == 3.5) and np.all(se == 0)
+
+
+def test_simulation_centres_on_forecast():
+    x = seeded("ar", 1)
+    fit, _ = A.auto_arima(x)
+    sims = A.simulate(x, fit, 10, 4000, np.random.default_rng(0))
+    mean, se = A.forecast(x, fit, 10)
+    assert np.all(np.abs(sims.mean(axis=0) - mean) < 4 * se / math.sqrt(4000) + 1e-9)
+    assert np.all(np.abs(sims.std(axis=0) - se) < 0.1 * se + 1e-9)
+
+
+def test_jobs_over_tables(spark):
+    d = tables_dir("odd")
+    fits = FC.auto_arima_fit(spark, d).toPandas()
+    assert not fits.market.duplicated().any()
+    assert set(fits.status) <= {"ok", "constant", "short", "failed", "unit root"}
+    fc = FC.arima_forecast(spark, d).toPandas()
+    usable = fits[fits.status.isin(["ok", "constant"])]
+    assert len(fc) == 20 * len(usable)
+    assert (fc.lo95 <= fc.lo80).all() and (fc.lo80 <= fc["mean"]).all() and (fc["mean"] <= fc.hi80).all()
+    q = FC.arima_scenario_quantiles(spark, d).toPandas()
+    assert (q.q05 <= q.q50).all() and (q.q50 <= q.q95).all()
+    again = FC.arima_scenario_quantiles(spark, d).toPandas()
+    assert np.allclose(q.sort_values(["market", "step"]).q50.to_numpy(), again.sort_values(["market", "step"]).q50.to_numpy())
+    rep = FC.arima_forecast_report(spark, d).toPandas()
+    assert len(rep) == len(fits)
+    acc = FC.arima_accuracy(spark, d).toPandas()
+    assert len(acc) == len(fits)

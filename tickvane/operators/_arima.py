@@ -1,0 +1,308 @@
+"""Private ARIMA kernel: fitting, automatic order search, forecasting, simulation.
+
+NumPy only. Models are non-seasonal ARIMA(p, d, q); the constant is a mean
+at d = 0, a drift at d = 1 and absent at d = 2. Parameters are estimated by
+conditional sum of squares (least squares when there is no MA part, a
+Nelder-Mead search otherwise). The order is chosen by the stepwise AICc search
+of Hyndman and Khandakar (2008), with d from repeated KPSS tests. Fits whose
+AR or MA roots come within 1% of the unit circle are rejected.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from tickvane.operators.diagnostics import kpss_kernel
+
+MAX_P = 5
+MAX_Q = 5
+MAX_ORDER = 5
+MAX_MODELS = 94
+ROOT_MARGIN = 1.01
+
+
+@dataclass
+class Fit:
+    p: int
+    d: int
+    q: int
+    constant: bool
+    ar: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    ma: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    mu: float = 0.0
+    sigma2: float = math.nan
+    loglik: float = math.nan
+    aicc: float = math.inf
+    n_used: int = 0
+    resid: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+
+def difference(x: np.ndarray, d: int) -> np.ndarray:
+    y = np.asarray(x, dtype=float)
+    for _ in range(d):
+        y = np.diff(y)
+    return y
+
+
+def _residuals(y: np.ndarray, ar: np.ndarray, ma: np.ndarray, mu: float) -> np.ndarray:
+    """Conditional residuals for t >= p with zero pre-sample residuals."""
+    p = len(ar)
+    z = y - mu
+    n = len(z)
+    if n <= p:
+        return np.zeros(0)
+    w = z[p:].copy()
+    for i in range(1, p + 1):
+        w -= ar[i - 1] * z[p - i : n - i]
+    if len(ma) == 0:
+        return w
+    th = ma.tolist()
+    q = len(th)
+    e = [0.0] * len(w)
+    wl = w.tolist()
+    for t in range(len(wl)):
+        s = wl[t]
+        for j in range(1, min(t, q) + 1):
+            s -= th[j - 1] * e[t - j]
+        e[t] = s
+    return np.asarray(e)
+
+
+def _nelder_mead(f, x0: np.ndarray, step: float = 0.1, max_iter: int = 2000, tol: float = 1e-10) -> np.ndarray:
+    k = len(x0)
+    simplex = [x0.astype(float)]
+    for i in range(k):
+        v = x0.astype(float).copy()
+        v[i] += step if v[i] == 0 else step * max(1.0, abs(v[i]))
+        simplex.append(v)
+    vals = [f(v) for v in simplex]
+    for _ in range(max_iter):
+        order = np.argsort(vals)
+        simplex = [simplex[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        centroid = np.mean(simplex[:-1], axis=0)
+        worst = simplex[-1]
+        xr = centroid + (centroid - worst)
+        fr = f(xr)
+        if fr < vals[0]:
+            xe = centroid + 2.0 * (centroid - worst)
+            fe = f(xe)
+            if fe < fr:
+                simplex[-1], vals[-1] = xe, fe
+            else:
+                simplex[-1], vals[-1] = xr, fr
+        elif fr < vals[-2]:
+            simplex[-1], vals[-1] = xr, fr
+        else:
+            xc = centroid + 0.5 * (worst - centroid) if fr >= vals[-1] else centroid + 0.5 * (xr - centroid)
+            fc = f(xc)
+            if fc < min(fr, vals[-1]):
+                simplex[-1], vals[-1] = xc, fc
+            else:
+                best = simplex[0]
+                simplex = [best] + [best + 0.5 * (v - best) for v in simplex[1:]]
+                vals = [vals[0]] + [f(v) for v in simplex[1:]]
+    return simplex[int(np.argmin(vals))]
+
+
+def _roots_ok(coef: np.ndarray, sign: float) -> bool:
+    """Roots of 1 + sign * (c1 z + c2 z^2 + ...) lie outside the circle of radius ROOT_MARGIN."""
+    c = np.trim_zeros(np.asarray(coef, dtype=float), "b")
+    if len(c) == 0:
+        return True
+    poly = np.concatenate([[1.0], sign * c])[::-1]
+    roots = np.roots(poly)
+    return bool(np.all(np.abs(roots) > ROOT_MARGIN))
+
+
+def fit_css(x: np.ndarray, p: int, d: int, q: int, constant: bool) -> Fit | None:
+    """Fits one order by conditional sum of squares; None when it cannot be fitted."""
+    y = difference(x, d)
+    n = len(y)
+    k = p + q + (1 if constant else 0)
+    if n - p <= k + 2:
+        return None
+    scale = float(np.std(y)) or 1.0
+    mean0 = float(np.mean(y)) if constant else 0.0
+    if q == 0:
+        rows = n - p
+        cols = [np.ones(rows)] if constant else []
+        cols += [y[p - i : n - i] for i in range(1, p + 1)]
+        if cols:
+            X = np.column_stack(cols)
+            beta, *_ = np.linalg.lstsq(X, y[p:], rcond=None)
+            c0 = float(beta[0]) if constant else 0.0
+            ar = np.asarray(beta[1:] if constant else beta, dtype=float)
+            mu = c0 / (1.0 - ar.sum()) if constant and abs(1.0 - ar.sum()) > 1e-12 else (mean0 if constant else 0.0)
+        else:
+            ar, mu = np.zeros(0), 0.0
+        ma = np.zeros(0)
+    else:
+
+        def objective(theta: np.ndarray) -> float:
+            a = theta[:p]
+            m = theta[p : p + q]
+            c = theta[p + q] * scale if constant else 0.0
+            e = _residuals(y, a, m, c)
+            ss = float(e @ e)
+            return ss if np.isfinite(ss) else 1e300
+
+        start = np.zeros(k)
+        if constant:
+            start[-1] = mean0 / scale
+        best = _nelder_mead(objective, start)
+        ar, ma = best[:p], best[p : p + q]
+        mu = float(best[p + q] * scale) if constant else 0.0
+    e = _residuals(y, ar, ma, mu)
+    m = len(e)
+    ss = float(e @ e)
+    if m == 0 or not np.isfinite(ss):
+        return None
+    sigma2 = ss / m
+    if sigma2 <= 0:
+        return None
+    # Scored on the whole differenced length, so that orders with different
+    # conditioning (AR lags) compare on the same sample.
+    loglik = -0.5 * n * (math.log(2 * math.pi * sigma2) + 1.0)
+    npar = k + 1
+    denom = n - npar - 1
+    aicc = -2 * loglik + 2 * npar + (2 * npar * (npar + 1) / denom if denom > 0 else math.inf)
+    if not (_roots_ok(ar, -1.0) and _roots_ok(ma, 1.0)):
+        aicc = math.inf
+    return Fit(p, d, q, constant, np.asarray(ar, float), np.asarray(ma, float), mu, sigma2, loglik, aicc, m, e)
+
+
+def choose_d(x: np.ndarray, max_d: int = 2) -> int:
+    return int(kpss_kernel(np.asarray(x, float), max_d)["ndiffs"])
+
+
+def auto_arima(x: np.ndarray, max_d: int = 2) -> tuple[Fit | None, str]:
+    """Stepwise AICc search; returns the chosen fit and a status."""
+    x = np.asarray(x, dtype=float)
+    if len(x) < 3:
+        return None, "short"
+    if np.ptp(x) == 0:
+        f = Fit(0, 0, 0, True, mu=float(x[0]), sigma2=0.0, loglik=math.nan, aicc=math.nan, n_used=len(x), resid=np.zeros(len(x)))
+        return f, "constant"
+    d = choose_d(x, max_d)
+    allow_c = d < 2
+    tried: dict[tuple, Fit | None] = {}
+
+    def attempt(p, q, c):
+        key = (p, q, c)
+        if key not in tried and len(tried) < MAX_MODELS:
+            if p > MAX_P or q > MAX_Q or p < 0 or q < 0 or p + q > MAX_ORDER or (c and not allow_c):
+                tried[key] = None
+            else:
+                tried[key] = fit_css(x, p, d, q, c)
+        return tried.get(key)
+
+    starts = [(2, 2, allow_c), (0, 0, allow_c), (1, 0, allow_c), (0, 1, allow_c)]
+    if allow_c:
+        starts.append((0, 0, False))
+    best = None
+    for p, q, c in starts:
+        f = attempt(p, q, c)
+        if f is not None and (best is None or f.aicc < best.aicc):
+            best = f
+    if best is None or not math.isfinite(best.aicc):
+        return best, "failed" if best is None else "unit root"
+    improved = True
+    while improved and len(tried) < MAX_MODELS:
+        improved = False
+        p, q, c = best.p, best.q, best.constant
+        moves = [
+            (p - 1, q, c), (p + 1, q, c), (p, q - 1, c), (p, q + 1, c),
+            (p - 1, q - 1, c), (p + 1, q + 1, c), (p - 1, q + 1, c), (p + 1, q - 1, c),
+            (p, q, not c),
+        ]
+        for mp, mq, mc in moves:
+            f = attempt(mp, mq, mc)
+            if f is not None and f.aicc < best.aicc:
+                best = f
+                improved = True
+                break
+    return best, "ok"
+
+
+def psi_weights(fit: Fit, h: int) -> np.ndarray:
+    """MA(infinity) weights of the model on the original (undifferenced) scale."""
+    poly = np.concatenate([[1.0], -np.asarray(fit.ar, dtype=float)])
+    for _ in range(fit.d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    phi = -poly[1:]
+    theta = np.asarray(fit.ma, dtype=float)
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        s = theta[j - 1] if j - 1 < len(theta) else 0.0
+        for i in range(1, min(j, len(phi)) + 1):
+            s += phi[i - 1] * psi[j - i]
+        psi[j] = s
+    return psi
+
+
+def _integrate(x: np.ndarray, d: int, changes: np.ndarray) -> np.ndarray:
+    """Undoes ``d`` differences of forecasts (last axis) from the end of ``x``."""
+    level = changes
+    if d >= 1:
+        ends = [difference(x, k)[-1] for k in range(d)]
+        for k in reversed(range(d)):
+            level = ends[k] + np.cumsum(level, axis=-1)
+    return level
+
+
+def forecast(x: np.ndarray, fit: Fit, h: int) -> tuple[np.ndarray, np.ndarray]:
+    """Point forecasts and their standard errors for steps 1..h."""
+    x = np.asarray(x, dtype=float)
+    if fit.sigma2 == 0:
+        flat = np.full(h, fit.mu) if fit.d == 0 else _integrate(x, fit.d, np.full(h, fit.mu))
+        return flat, np.zeros(h)
+    y = difference(x, fit.d).tolist()
+    n = len(y)
+    r = np.asarray(fit.resid, dtype=float).tolist()
+    m = len(r)
+    p, q = len(fit.ar), len(fit.ma)
+    out = []
+    for s in range(h):
+        val = fit.mu
+        for i in range(1, p + 1):
+            val += fit.ar[i - 1] * (y[n + s - i] - fit.mu)
+        for j in range(s + 1, q + 1):
+            idx = m + s - j
+            if idx >= 0:
+                val += fit.ma[j - 1] * r[idx]
+        y.append(val)
+        out.append(val)
+    level = _integrate(x, fit.d, np.asarray(out))
+    se = np.sqrt(fit.sigma2 * np.cumsum(psi_weights(fit, h) ** 2))
+    return level, se
+
+
+def simulate(x: np.ndarray, fit: Fit, h: int, paths: int, rng: np.random.Generator) -> np.ndarray:
+    """Simulated continuations, shape (paths, h), with normal innovations."""
+    x = np.asarray(x, dtype=float)
+    sd = math.sqrt(max(fit.sigma2, 0.0))
+    z = rng.standard_normal((paths, h)) * sd
+    p, q = len(fit.ar), len(fit.ma)
+    y_hist = difference(x, fit.d)
+    ys = np.tile(y_hist[-p:] if p else np.zeros(0), (paths, 1)) if p else np.zeros((paths, 0))
+    es = np.tile(fit.resid[-q:] if q else np.zeros(0), (paths, 1)) if q else np.zeros((paths, 0))
+    out = np.zeros((paths, h))
+    for step in range(h):
+        val = np.full(paths, fit.mu) + z[:, step]
+        for i in range(p):
+            val += fit.ar[i] * (ys[:, -1 - i] - fit.mu)
+        for j in range(q):
+            val += fit.ma[j] * es[:, -1 - j]
+        out[:, step] = val
+        if p:
+            ys = np.concatenate([ys[:, 1:], val[:, None]], axis=1)
+        if q:
+            es = np.concatenate([es[:, 1:], z[:, step][:, None]], axis=1)
+    return _integrate(x, fit.d, out)

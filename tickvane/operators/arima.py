@@ -1,0 +1,191 @@
+"""Automatic ARIMA for many series at once.
+
+Each market's series is fitted in one grouped pandas call (the series is
+bounded: its newest ``n`` values). The result is a model table with one row
+per market, holding the order, coefficients, fit statistics, in-sample
+accuracy and the state a forecast needs (the last values and residuals), so
+forecasts and simulations are row-wise ``mapInPandas`` steps over models and
+never revisit the bars.
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickvane.operators import _arima as A
+
+D = T.DoubleType()
+ARR = T.ArrayType(T.DoubleType())
+
+MODEL_SCHEMA = T.StructType(
+    [
+        T.StructField("market", T.StringType()),
+        T.StructField("n", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("p", T.IntegerType()),
+        T.StructField("d", T.IntegerType()),
+        T.StructField("q", T.IntegerType()),
+        T.StructField("include_constant", T.BooleanType()),
+        T.StructField("constant", D),
+        T.StructField("ar", ARR),
+        T.StructField("ma", ARR),
+        T.StructField("sigma2", D),
+        T.StructField("loglik", D),
+        T.StructField("aicc", D),
+        T.StructField("me", D),
+        T.StructField("rmse", D),
+        T.StructField("mae", D),
+        T.StructField("mpe", D),
+        T.StructField("mape", D),
+        T.StructField("mase", D),
+        T.StructField("acf1", D),
+        T.StructField("x_tail", ARR),
+        T.StructField("e_tail", ARR),
+    ]
+)
+
+FORECAST_SCHEMA = T.StructType(
+    [
+        T.StructField("market", T.StringType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("mean", D),
+        T.StructField("lo80", D),
+        T.StructField("hi80", D),
+        T.StructField("lo95", D),
+        T.StructField("hi95", D),
+    ]
+)
+
+QUANTILE_SCHEMA = T.StructType(
+    [
+        T.StructField("market", T.StringType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("q05", D),
+        T.StructField("q50", D),
+        T.StructField("q95", D),
+    ]
+)
+
+Z80 = 1.281552
+Z95 = 1.959964
+
+
+def _ratio(a: float, b: float) -> float:
+    return a / b if b != 0 and np.isfinite(a) and np.isfinite(b) else math.nan
+
+
+def _accuracy(x: np.ndarray, fit: A.Fit) -> dict:
+    e = np.asarray(fit.resid, dtype=float)
+    if len(e) == 0:
+        return dict.fromkeys(["me", "rmse", "mae", "mpe", "mape", "mase", "acf1"], math.nan)
+    xs = x[len(x) - len(e):]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        pct = np.where(xs != 0, 100.0 * e / xs, np.nan)
+    scale = float(np.mean(np.abs(np.diff(x)))) if len(x) > 1 else math.nan
+    mae = float(np.mean(np.abs(e)))
+    c = e - e.mean()
+    return {
+        "me": float(e.mean()),
+        "rmse": float(math.sqrt(np.mean(e * e))),
+        "mae": mae,
+        "mpe": float(np.nanmean(pct)) if np.isfinite(pct).any() else math.nan,
+        "mape": float(np.nanmean(np.abs(pct))) if np.isfinite(pct).any() else math.nan,
+        "mase": _ratio(mae, scale),
+        "acf1": _ratio(float(c[1:] @ c[:-1]), float(c @ c)) if len(c) > 1 else math.nan,
+    }
+
+
+def _fit_one(market: str, x: np.ndarray) -> dict:
+    fit, status = A.auto_arima(x)
+    row = {f.name: None for f in MODEL_SCHEMA.fields}
+    row.update(market=market, n=len(x), status=status)
+    if fit is None:
+        return row
+    row.update(
+        p=fit.p,
+        d=fit.d,
+        q=fit.q,
+        include_constant=bool(fit.constant),
+        constant=float(fit.mu),
+        ar=[float(v) for v in fit.ar],
+        ma=[float(v) for v in fit.ma],
+        sigma2=float(fit.sigma2),
+        loglik=float(fit.loglik),
+        aicc=float(fit.aicc),
+        x_tail=[float(v) for v in x[-(fit.p + fit.d + 1):]],
+        e_tail=[float(v) for v in np.asarray(fit.resid)[len(fit.resid) - fit.q:]] if fit.q else [],
+    )
+    row.update(_accuracy(x, fit))
+    return row
+
+
+def fit_arima(values: DataFrame, key: str = "market") -> DataFrame:
+    """One model row per market from ``(market, t, x)``."""
+    names = [f.name for f in MODEL_SCHEMA.fields]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        row = _fit_one(pdf[key].iloc[0], pdf["x"].to_numpy(dtype=float))
+        return pd.DataFrame([[row[c] for c in names]], columns=names)
+
+    out = values.select(F.col(key).alias("market"), "t", "x").groupBy("market").applyInPandas(run, MODEL_SCHEMA)
+    doubles = [f.name for f in MODEL_SCHEMA.fields if f.dataType == D]
+    return out.select(*[F.nanvl(F.col(c), F.lit(None)).alias(c) if c in doubles else F.col(c) for c in names])
+
+
+def _fit_of(r) -> A.Fit:
+    return A.Fit(
+        int(r.p), int(r.d), int(r.q), bool(r.include_constant),
+        np.asarray(r.ar if r.ar is not None else [], float), np.asarray(r.ma if r.ma is not None else [], float),
+        float(r.constant), float(r.sigma2) if r.sigma2 is not None and not pd.isna(r.sigma2) else 0.0,
+        resid=np.asarray(r.e_tail if r.e_tail is not None else [], float),
+    )
+
+
+def forecast_arima(models: DataFrame, h: int = 20) -> DataFrame:
+    """Point forecasts with 80% and 95% intervals for steps 1..h of every usable model."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                if r.p is None or pd.isna(r.p) or r.status not in ("ok", "constant"):
+                    continue
+                mean, se = A.forecast(np.asarray(r.x_tail, float), _fit_of(r), h)
+                for s in range(h):
+                    rows.append((r.market, s + 1, mean[s], mean[s] - Z80 * se[s], mean[s] + Z80 * se[s],
+                                 mean[s] - Z95 * se[s], mean[s] + Z95 * se[s]))
+            yield pd.DataFrame(rows, columns=[f.name for f in FORECAST_SCHEMA.fields])
+
+    return models.mapInPandas(run, FORECAST_SCHEMA)
+
+
+def scenario_quantiles(models: DataFrame, h: int = 20, paths: int = 1000, seed: int = 42, probs=(0.05, 0.5, 0.95)) -> DataFrame:
+    """Quantiles per step of simulated continuations of every usable model.
+
+    Each market's draws come from a generator seeded with ``seed`` and the
+    market name, so results do not depend on partitioning.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                if r.p is None or pd.isna(r.p) or r.status not in ("ok", "constant"):
+                    continue
+                rng = np.random.default_rng([seed, zlib.crc32(str(r.market).encode())])
+                sims = A.simulate(np.asarray(r.x_tail, float), _fit_of(r), h, paths, rng)
+                qs = np.quantile(sims, probs, axis=0)
+                for s in range(h):
+                    rows.append((r.market, s + 1, float(qs[0, s]), float(qs[1, s]), float(qs[2, s])))
+            yield pd.DataFrame(rows, columns=[f.name for f in QUANTILE_SCHEMA.fields])
+
+    return models.mapInPandas(run, QUANTILE_SCHEMA)

@@ -1,0 +1,72 @@
+"""Automatic ARIMA jobs on each market's newest 366 opens."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickvane.operators import arima as AR
+from tickvane.operators import diagnostics as D
+from tickvane.plans.statistics import HORIZON, newest_opens
+from tickvane.session import new_output_dir
+
+ACCURACY = ["me", "rmse", "mae", "mpe", "mape", "mase", "acf1"]
+
+
+def models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fits every market once and stores the model table, so the jobs built on it
+    read fitted models instead of refitting."""
+    out = new_output_dir(spark, "arima_models")
+    AR.fit_arima(newest_opens(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def auto_arima_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen ARIMA order and fit per market, kept as a table."""
+    return models(spark, tables_dir).select(
+        "market", "n", "status", "p", "d", "q", "include_constant", "constant", "ar", "ma", "sigma2", "loglik", "aicc"
+    )
+
+
+def arima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-step forecasts with 80% and 95% intervals from each market's model."""
+    return AR.forecast_arima(models(spark, tables_dir), HORIZON)
+
+
+def arima_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample accuracy of each market's chosen fit."""
+    return models(spark, tables_dir).select("market", "n", "p", "d", "q", *ACCURACY)
+
+
+def arima_scenario_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5/50/95% price quantiles per step of 1,000 simulated continuations per market."""
+    return AR.scenario_quantiles(models(spark, tables_dir), HORIZON, 1000, seed=42)
+
+
+def arima_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecasting study per market: model, 20-step forecast, accuracy,
+    ADF test, and the ACF and PACF of the opens."""
+    values = newest_opens(spark, tables_dir)
+    fitted = models(spark, tables_dir)
+    fc = AR.forecast_arima(fitted, HORIZON)
+    fc_arrays = fc.groupBy("market").agg(
+        F.sort_array(F.collect_list(F.struct("step", "mean", "lo95", "hi95"))).alias("_f")
+    ).select(
+        "market",
+        F.transform("_f", lambda s: s["mean"]).alias("forecast_mean"),
+        F.transform("_f", lambda s: s["lo95"]).alias("forecast_lo95"),
+        F.transform("_f", lambda s: s["hi95"]).alias("forecast_hi95"),
+    )
+    acf = D.acf(values)
+    acf_arr = acf.groupBy("market").agg(F.transform(F.sort_array(F.collect_list(F.struct("lag", "acf"))), lambda s: s["acf"]).alias("acf"))
+    pacf_arr = D.pacf(acf).groupBy("market").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("lag", "pacf"))), lambda s: s["pacf"]).alias("pacf")
+    )
+    adf = D.adf_test(values).select("market", F.col("statistic").alias("adf_statistic"), F.col("p_value").alias("adf_p_value"))
+    base = fitted.select("market", "n", "status", "p", "d", "q", "include_constant", "aicc", *ACCURACY)
+    return (
+        base.join(fc_arrays, "market", "left")
+        .join(adf, "market", "left")
+        .join(acf_arr, "market", "left")
+        .join(pacf_arr, "market", "left")
+    )
