@@ -165,3 +165,21 @@ def test_panel_equals_single_indicators(spark):
             assert np.array_equal(np.isnan(a), np.isnan(b))
             assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)])
     assert pd.Series(panel["direction"]).isin(["up", "down"]).all()
+
+
+def test_overlay_vector_register_and_merge(spark):
+    from pyspark.sql import functions as F
+
+    from tickvane.operators.series import overlay, series_vector
+    from tickvane.session import register
+    from tickvane.sources.trades import merge_trades
+
+    bars = H.history_bars(spark, tables_dir(SCALE))
+    sma = H.sma_close(spark, tables_dir(SCALE)).select("market", "bar_ts", "sma10")
+    assert overlay(bars, sma).count() == bars.count()
+    vec = series_vector(bars).collect()
+    assert all(len(r.vector) == r.n for r in vec)
+    register(bars, "history")
+    assert spark.sql("SELECT count(1) AS c FROM history").first().c == bars.count()
+    t = bars.select(F.col("market").alias("symbol"), F.unix_seconds("bar_ts").alias("seq"), "open")
+    assert merge_trades(t, t).count() == t.count()

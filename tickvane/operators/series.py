@@ -37,3 +37,16 @@ def open_vectors(bars: DataFrame, value: str = "open", key: str = "market", name
 def series(bars: DataFrame, field: str = "open", key: str = "market") -> DataFrame:
     """``(market, bar_ts, value)`` of one bar field."""
     return bars.select(key, "bar_ts", F.col(field).alias("value"))
+
+
+def overlay(bars: DataFrame, other: DataFrame, key: str = "market") -> DataFrame:
+    """Attaches a derived series (any columns keyed by market and bar time) to bars."""
+    return bars.join(other, [key, "bar_ts"], "left")
+
+
+def series_vector(bars: DataFrame, value: str = "open", key: str = "market") -> DataFrame:
+    """Each market's values in time order as one Spark ML dense vector."""
+    from pyspark.ml.functions import array_to_vector
+
+    vec = open_vectors(bars, value, key, name="_values")
+    return vec.select(key, "n", "first_ts", "last_ts", array_to_vector("_values").alias("vector"))

@@ -50,3 +50,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def register(df, name: str = "history") -> None:
+    """Exposes a table to SQL under ``name`` (``SELECT * FROM history``)."""
+    df.createOrReplaceTempView(name)

@@ -109,3 +109,15 @@ def write_trade_table(trades: DataFrame, path: str, partition_by=("symbol",), mo
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def merge_trades(*tables: DataFrame, key=("symbol", "seq")) -> DataFrame:
+    """Concatenates trade tables, counting a trade read twice once.
+
+    Repeats are recognised by ``key`` (a symbol and a sequence of one
+    scheme), never by values: two real trades may be identical.
+    """
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out.dropDuplicates(list(key))
