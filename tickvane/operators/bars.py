@@ -112,7 +112,7 @@ def ohlcv_widths(
     up from the finer ones: opens and closes by bar time, highs and lows by
     extremes, volumes from unrounded sums. The fine bars are bounded per key
     and day (1,440 one-minute bars), so they are shuffled once by key and day
-    and every coarser level is built in place without another shuffle.
+    and all coarser levels come from one aggregate without another shuffle.
     """
     widths = sorted(int(w) for w in widths)
     t = trades.where(F.col(ts).isNotNull() & F.col(price).isNotNull())
@@ -135,34 +135,21 @@ def ohlcv_widths(
         .withColumn("_block", bucket_start("bar_ts", day))
         .repartition(*keys, "_block")
     )
-    levels = [fine]
-    prev = fine
-    for w in widths[1:]:
-        prev = (
-            prev.groupBy(*keys, "_block", bucket_start("bar_ts", w).alias("bar_ts"))
-            .agg(
-                F.min_by("open", "bar_ts").alias("open"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-                F.max_by("close", "bar_ts").alias("close"),
-                F.sum("volume_raw").alias("volume_raw"),
-            )
-        )
-        levels.append(prev)
-    out = None
-    for w, lvl in zip(widths, levels):
-        part = lvl.select(
-            F.lit(w).cast("bigint").alias("width_s"),
-            *keys,
-            "bar_ts",
-            "open",
-            "high",
-            "low",
-            "close",
-            round_half_up("volume_raw", 6).alias("volume"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    # Every fine bar joins each coarser bar holding it; one aggregate over
+    # (width, window) builds all levels from the bounded fine bars.
+    levels = fine.withColumn("width_s", F.explode(F.array(*[F.lit(w).cast("bigint") for w in widths])))
+    levels = levels.withColumn(
+        "_start",
+        F.timestamp_micros(F.unix_micros("bar_ts") - F.pmod(F.unix_micros("bar_ts"), F.col("width_s") * 1_000_000)),
+    )
+    out = levels.groupBy(*keys, "_block", "width_s", "_start").agg(
+        F.min_by("open", "bar_ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "bar_ts").alias("close"),
+        round_half_up(F.sum("volume_raw"), 6).alias("volume"),
+    )
+    return out.select("width_s", *keys, F.col("_start").alias("bar_ts"), *BAR_COLUMNS)
 
 
 def sort_bars(bars: DataFrame, keys: Sequence[str] = ("venue", "symbol")) -> DataFrame:

@@ -111,9 +111,13 @@ def drift_scenarios(fit: DataFrame, h: int = 20, paths: int = 1000, seed: int =
     steps = F.sequence(F.lit(1), F.lit(h))
     z = F.transform(steps, lambda i: _normal(seed, F.col(key), F.col("path"), i))
     p = p.withColumn("_z", z)
-    cum = F.transform(
-        steps,
-        lambda i: F.aggregate(F.slice(F.col("_z"), 1, i), F.lit(0.0), lambda acc, v: acc + v),
+    # Running sums in one pass over each path's draws.
+    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("c"))
+    cum = F.aggregate(
+        F.col("_z"),
+        start,
+        lambda acc, v: F.struct((acc["s"] + v).alias("s"), F.array_append(acc["c"], acc["s"] + v).alias("c")),
+        lambda acc: acc["c"],
     )
     p = p.withColumn("_cum", cum)
     out = p.select(key, "path", "last", "drift", "sigma2", F.posexplode("_cum").alias("_i", "_c"))

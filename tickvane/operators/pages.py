@@ -38,16 +38,17 @@ def split_pages(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(ok), parsed.where(~ok)
 
 
-def latest_pages(raw: DataFrame, keep_body: bool = False) -> DataFrame:
+def latest_pages(raw: DataFrame, keep_body: bool = False, parsed: DataFrame | None = None) -> DataFrame:
     """Each cursor's newest accepted fetch, parsed.
 
     One shuffle by cursor; parsing, acceptance and the choice of the newest
     fetch all happen inside it. Ties on fetch time go to the greater file
-    name, so the choice never depends on row order.
+    name, so the choice never depends on row order. Pass ``parsed`` (the
+    output of :func:`parse_pages`) to reuse an earlier parse.
     """
-    cols = [*CURSOR, "fetched_at", "file_name"] + (["body"] if keep_body else [])
-    fetches = raw.repartition(*CURSOR)
-    parsed = parse_pages(fetches.select(*cols, *([] if keep_body else ["body"])))
+    if parsed is None:
+        cols = [*CURSOR, "fetched_at", "file_name", "body"]
+        parsed = parse_pages(raw.repartition(*CURSOR).select(*cols))
     accepted, _ = split_pages(parsed)
     w = Window.partitionBy(*CURSOR).orderBy(F.col("fetched_at").desc(), F.col("file_name").desc())
     newest = accepted.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
