@@ -21,6 +21,9 @@ FILE_PATTERN = r"^(?:.*/)?(.*)-([^-]*)-trades-([0-9]+)\.csv$"
 
 _MAX_SECONDS = 9_000_000_000_000  # keeps seconds * 10^6 inside a long
 
+#: The fixed schema of a trade line.
+LINE_SCHEMA = "timestamp BIGINT, price DOUBLE, amount DOUBLE"
+
 
 def file_parts(file_name) -> tuple[F.Column, F.Column]:
     """(venue, symbol) of a trade file name, null when it does not fit."""
@@ -35,16 +38,18 @@ def file_parts(file_name) -> tuple[F.Column, F.Column]:
 def parse_trade_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """``(trades, rejected)`` from a table of ``(file_name, line_no, line)``.
 
-    One trailing carriage return is removed. A line is kept when it has
+    Lines are typed by ``from_csv`` with the fixed schema
+    :data:`LINE_SCHEMA`; a pattern check decides which lines are well
+    formed. One trailing carriage return is removed. A line is kept when it has
     exactly three comma-separated fields: an integer time in epoch seconds
     and two fields that are empty (null) or decimal numbers. Empty lines,
     stray headers, bad numbers, fractional times and wrong field counts go
     to ``rejected`` with a reason. Repeated lines are kept, each as a row.
     """
     text = F.regexp_replace(F.col(line), "\r$", "")
-    df = lines.withColumn("_text", text)
+    df = lines.withColumn("_text", text).withColumn("_row", F.from_csv(F.col("_text"), LINE_SCHEMA))
     m = F.col("_text").rlike(LINE_PATTERN)
-    secs = F.regexp_extract("_text", LINE_PATTERN, 1).try_cast("bigint")
+    secs = F.col("_row.timestamp")
     ok = m & secs.isNotNull() & (F.abs(secs) < F.lit(_MAX_SECONDS))
     venue, symbol = file_parts("file_name")
     fields = F.size(F.split(F.col("_text"), ","))
@@ -55,18 +60,14 @@ def parse_trade_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame,
         .otherwise(F.lit("not a number"))
     )
 
-    def num(i: int) -> F.Column:
-        v = F.regexp_extract("_text", LINE_PATTERN, i)
-        return F.when(v != "", v.try_cast("double"))
-
     good = df.where(ok).select(
         "file_name",
         "line_no",
         venue.alias("venue"),
         symbol.alias("symbol"),
         F.timestamp_seconds(secs).alias("ts"),
-        num(2).alias("price"),
-        num(3).alias("amount"),
+        F.col("_row.price").alias("price"),
+        F.col("_row.amount").alias("amount"),
     )
     bad = df.where(~F.coalesce(ok, F.lit(False))).select("file_name", "line_no", F.col(line).alias("line"), reason.alias("reason"))
     return good, bad
