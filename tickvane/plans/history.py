@@ -10,6 +10,7 @@ from tickvane.operators.bars import distinct_bars, number_bars, volume_direction
 from tickvane.operators.series import open_vectors, tail
 from tickvane.session import new_output_dir, read_table, use_utc
 from tickvane.sources.bar_csv import read_plain_bars_csv, write_plain_bars_csv
+from tickvane.sources.writes import write_partitioned
 
 BAR_COLS = ["market", "bar_ts", "open", "high", "low", "close", "volume"]
 
@@ -25,7 +26,7 @@ def bar_history_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned by market and read back from the store."""
     bars = number_bars(history_bars(spark, tables_dir))
     out = new_output_dir(spark, "bar_table")
-    bars.write.partitionBy("market").parquet(out)
+    write_partitioned(bars, out, ["market"])
     return spark.read.parquet(out).select(
         "market", "bar_ts", F.col("row_no").cast("int").alias("row_no"), "open", "high", "low", "close", "volume"
     )

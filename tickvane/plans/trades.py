@@ -10,7 +10,7 @@ from tickvane.session import new_output_dir, read_table, use_utc
 from tickvane.sources.bar_csv import read_labelled_bars_csv, write_labelled_bars_csv
 from tickvane.sources.bar_store import merge_trades, read_bars
 from tickvane.sources.trade_csv import parse_trade_lines, write_trades_csv
-from tickvane.sources.trades import TICK_COLUMNS, as_trades, between_seconds, dedup_trades, json_number
+from tickvane.sources.trades import TICK_COLUMNS, as_trades, between_seconds, dedup_trades, json_number, write_trade_table
 from tickvane.sources.trades import trade_counts as count_trades
 
 #: The time slice of the slice jobs: 2025-02-01 00:00:00 to 2025-02-07 23:59:59 UTC, inclusive.
@@ -34,7 +34,7 @@ def trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_ticks_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed with repeated deliveries merged, stored partitioned by symbol."""
     out = new_output_dir(spark, "trade_table")
-    dedup_trades(_ticks(spark, tables_dir)).repartition("symbol").write.partitionBy("symbol").parquet(out)
+    write_trade_table(dedup_trades(_ticks(spark, tables_dir)), out)
     return spark.read.parquet(out).select(*TICK_COLUMNS)
 
 

@@ -23,6 +23,7 @@ from tickvane.functions.time import bucket_start
 from tickvane.operators.bars import ohlcv
 from tickvane.sources.pages import read_if_exists
 from tickvane.sources.trades import dedup_trades
+from tickvane.sources.writes import write_partitioned
 
 KEYS = ["venue", "symbol"]
 TRADE_COLS = ["trade_id", "venue", "symbol", "ts", "price", "amount"]
@@ -50,20 +51,14 @@ def merge_trades(spark: SparkSession, trades: DataFrame, trade_path: str, bar_pa
     count = new.count()
     if count == 0:
         return 0
-    new.repartition("bar_date").write.mode("append").partitionBy("bar_date").parquet(trade_path)
+    write_partitioned(new, trade_path, ["bar_date"], mode="append")
     touched = new.select(*KEYS, "bar_ts", "bar_date").distinct()
     all_trades = spark.read.parquet(trade_path)
     hours = all_trades.join(touched, [*KEYS, "bar_ts", "bar_date"], "left_semi")
     bars = ohlcv(hours, keys=KEYS, width_seconds=3600)
     stamp = int(time.time() * 1_000_000) if merge_id is None else int(merge_id)
-    (
-        bars.withColumn("bar_date", F.to_date("bar_ts"))
-        .withColumn("merge_id", F.lit(stamp).cast("bigint"))
-        .repartition("bar_date")
-        .write.mode("append")
-        .partitionBy("bar_date")
-        .parquet(bar_path)
-    )
+    versions = bars.withColumn("bar_date", F.to_date("bar_ts")).withColumn("merge_id", F.lit(stamp).cast("bigint"))
+    write_partitioned(versions, bar_path, ["bar_date"], mode="append")
     return count
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvane.sources.writes import range_sorted
+
 #: A trade line: integer epoch seconds, then two fields that are empty or a
 #: decimal number.
 _DEC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -76,12 +78,13 @@ def parse_trade_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame,
 def write_trades_csv(trades: DataFrame, path: str, keys=("venue", "symbol"), order=("timestamp", "trade_id"),
                      header: bool = True, mode: str = "errorifexists") -> None:
     """CSV ``timestamp,price,amount`` (whole epoch seconds), one folder per key,
-    rows ascending by ``order``.
+    rows ascending by ``order``; a key's files read in part order are in
+    order.
 
     ``mode="overwrite"`` replaces an earlier export at ``path``.
     """
     keys = list(keys)
-    out = trades.repartition(*keys).sortWithinPartitions(*keys, *order)
+    out = range_sorted(trades, keys, order)
     (
         out.select(*keys, "timestamp", "price", "amount")
         .write.mode(mode)

@@ -101,14 +101,10 @@ def trade_counts(trades: DataFrame, keys=("venue", "symbol"), key: str = "trade_
 
 
 def write_trade_table(trades: DataFrame, path: str, partition_by=("symbol",), mode: str = "errorifexists") -> None:
-    """Writes trades as Parquet partitioned by symbol, clustered so each
-    partition folder gets few files."""
-    (
-        trades.repartition(*partition_by)
-        .write.mode(mode)
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    """Writes trades as Parquet partitioned by symbol, in balanced files."""
+    from tickvane.sources.writes import write_partitioned
+
+    write_partitioned(trades, path, list(partition_by), mode=mode)
 
 
 def merge_trades(*tables: DataFrame, key=("symbol", "seq")) -> DataFrame:
