@@ -25,15 +25,24 @@ def stream_ohlcv(
     ts: str = "ts",
     seq: str = "trade_id",
 ) -> DataFrame:
-    """Streaming OHLCV per key and window, for append output."""
+    """Streaming OHLCV per key and window, for append output.
+
+    Repeated deliveries are removed per (trade, window): the window column
+    carries the trade-time watermark, and Spark drops a row or forgets a
+    key only once the window's end is behind the watermark. So duplicate
+    removal never rejects a trade the bar would still accept, and its state
+    lives only as long as the bar is open.
+    """
     t = trades.where(F.col(ts).isNotNull() & F.col("price").isNotNull()).withWatermark(ts, lateness)
-    t = t.dropDuplicatesWithinWatermark([seq])
-    key = order_key((ts, seq))
-    bars = t.groupBy(*keys, F.window(ts, interval).alias("_w")).agg(
-        F.min_by("price", key).alias("open"),
+    # The window becomes the only event-time column; the trade time lives on
+    # inside the ordering key of the first and last trade.
+    t = t.select(*keys, seq, "price", "amount", F.window(ts, interval).alias("_w"), order_key((ts, seq)).alias("_k"))
+    t = t.dropDuplicates([seq, "_w"])
+    bars = t.groupBy(*keys, "_w").agg(
+        F.min_by("price", "_k").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", key).alias("close"),
+        F.max_by("price", "_k").alias("close"),
         round_half_up(F.sum("amount"), 6).alias("volume"),
     )
     return bars.select(*keys, F.col("_w.start").alias("bar_ts"), "open", "high", "low", "close", "volume")

@@ -17,8 +17,13 @@ from tickvane.operators.pages import parse_pages, pages_to_trades, split_pages
 TRADE_COLS = ["venue", "symbol", "since", "pos", "ts", "price", "amount", "side", "order_type", "fetched_at"]
 
 
-def stream_page_trades(fetches: DataFrame, repeat_window: str = "1 hour") -> DataFrame:
-    """Trades of the accepted fetches in a stream of raw page fetches."""
+def stream_page_trades(fetches: DataFrame, repeat_window: str = "1 day") -> DataFrame:
+    """Trades of the accepted fetches in a stream of raw page fetches.
+
+    Whole-row repeats of a fetch are removed while they are within
+    ``repeat_window`` of the newest fetch time seen; the state is one small
+    row per fetch.
+    """
     unique = fetches.withWatermark("fetched_at", repeat_window).dropDuplicatesWithinWatermark(["file_name", "fetched_at"])
     accepted, _ = split_pages(parse_pages(unique))
     return pages_to_trades(accepted, keep_empty=True).select(*TRADE_COLS)
