@@ -26,6 +26,7 @@ SQL_CASES = [
     (H.bollinger_bands, H.BOLLINGER_BANDS_SQL, KEY),
     (H.plain_bar_export, H.PLAIN_BAR_EXPORT_SQL, ["market", "date"]),
     (H.ema_close, H.EMA_CLOSE_SQL, KEY),
+    (H.bar_gaps, H.BAR_GAPS_SQL, ["market", "gap_start"]),
 ]
 
 

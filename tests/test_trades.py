@@ -32,6 +32,8 @@ def test_trade_jobs_match_sql(spark, job, sql, key, scale):
 def test_malformed_lines(spark):
     from tickvane.sources.trade_csv import parse_trade_lines
 
+    # Made-up CSV lines, malformed on purpose: a bad number, too few and too
+    # many fields, an empty price, a fractional time, a header, an empty line.
     lines = [
         "1,10.0,1.0", "2,abc,1.0", "3,11.0", "4,12.0,1.0,9", "5,,1.0", "6.5,1.0,1.0",
         "timestamp,price,amount", "", "7,1.5,2.5\r",

@@ -50,3 +50,24 @@ def series_vector(bars: DataFrame, value: str = "open", key: str = "market") ->
 
     vec = open_vectors(bars, value, key, name="_values")
     return vec.select(key, "n", "first_ts", "last_ts", array_to_vector("_values").alias("vector"))
+
+
+def gaps(bars: DataFrame, step_seconds: int = 3600, key: str = "market") -> DataFrame:
+    """Runs of missing bars per market: first and last missing bar time and how many.
+
+    A gap is a step between consecutive bars longer than ``step_seconds``;
+    pairing series by position silently shifts across such gaps.
+    """
+    w = Window.partitionBy(key).orderBy("bar_ts")
+    nxt = F.lead("bar_ts").over(w)
+    step = F.lit(int(step_seconds))
+    d = bars.select(key, "bar_ts", nxt.alias("_next")).where(
+        F.col("_next").isNotNull() & (F.unix_seconds("_next") - F.unix_seconds("bar_ts") > step)
+    )
+    missing = ((F.unix_seconds("_next") - F.unix_seconds("bar_ts")) / step - 1).cast("bigint")
+    return d.select(
+        key,
+        F.timestamp_seconds(F.unix_seconds("bar_ts") + step).alias("gap_start"),
+        F.timestamp_seconds(F.unix_seconds("_next") - step).alias("gap_end"),
+        missing.alias("missing_bars"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickvane.operators import indicators as ind
 from tickvane.operators.bars import distinct_bars, number_bars, volume_direction as tag_direction
-from tickvane.operators.series import open_vectors, tail
+from tickvane.operators.series import gaps, open_vectors, tail
 from tickvane.session import new_output_dir, read_table, use_utc
 from tickvane.sources.bar_csv import read_plain_bars_csv, write_plain_bars_csv
 from tickvane.sources.writes import write_partitioned
@@ -121,6 +121,11 @@ def indicator_panel_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing hours in each market's imported bars."""
+    return gaps(history_bars(spark, tables_dir), 3600)
+
+
 def plain_bar_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars exported as one headed CSV per market (date, open, high, low,
     close, volume), ascending by date; returns the export read back."""
@@ -223,3 +228,13 @@ WITH RECURSIVE {_B}, r AS (
 SELECT r.market, r.bar_ts, r.close, e.ema AS ema10
 FROM r LEFT JOIN e ON e.market = r.market AND e.t = r.t
 """
+
+#: Reference SQL (DuckDB) for bar_gaps.
+BAR_GAPS_SQL = f"""
+WITH {_B}, n AS (
+  SELECT market, bar_ts, lead(bar_ts) OVER (PARTITION BY market ORDER BY bar_ts) AS nxt FROM b
+)
+SELECT market, bar_ts + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+       CAST(epoch(nxt - bar_ts) / 3600 - 1 AS BIGINT) AS missing_bars
+FROM n WHERE nxt - bar_ts > INTERVAL 1 HOUR
+"""
