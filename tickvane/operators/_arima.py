@@ -1,11 +1,12 @@
 """Private ARIMA kernel: fitting, automatic order search, forecasting, simulation.
 
 NumPy only. Models are non-seasonal ARIMA(p, d, q); the constant is a mean
-at d = 0, a drift at d = 1 and absent at d = 2. Parameters are estimated by
-conditional sum of squares (least squares when there is no MA part, a
-Nelder-Mead search otherwise). The order is chosen by the stepwise AICc search
-of Hyndman and Khandakar (2008), with d from repeated KPSS tests. Fits whose
-AR or MA roots come within 1% of the unit circle are rejected.
+at d = 0, a drift at d = 1 and absent at d = 2. The order is chosen by the
+stepwise AICc search of Hyndman and Khandakar (2008), with d from repeated
+KPSS tests, fitting candidates by conditional sum of squares (least squares
+when there is no MA part, a Nelder-Mead search otherwise); the chosen model
+is then refitted by exact Gaussian maximum likelihood (Kalman filter). Fits
+whose AR or MA roots come within 1% of the unit circle are rejected.
 """
 
 from __future__ import annotations
@@ -177,6 +178,91 @@ def fit_css(x: np.ndarray, p: int, d: int, q: int, constant: bool) -> Fit | None
     return Fit(p, d, q, constant, np.asarray(ar, float), np.asarray(ma, float), mu, sigma2, loglik, aicc, m, e)
 
 
+def arma_exact_loglik(z: np.ndarray, ar: np.ndarray, ma: np.ndarray):
+    """Exact Gaussian log-likelihood of a zero-mean ARMA, sigma2 concentrated out.
+
+    Kalman filter on the state-space form with the stationary initial
+    covariance; once the covariance stops changing the gain is held fixed.
+    Returns ``(loglik, sigma2, innovations)`` or None for a non-stationary AR.
+    """
+    p, q = len(ar), len(ma)
+    if p and not _roots_ok(ar, -1.0):
+        return None
+    r = max(p, q + 1)
+    phi = np.zeros(r)
+    phi[:p] = ar
+    rvec = np.zeros(r)
+    rvec[0] = 1.0
+    rvec[1 : q + 1] = ma
+    T = np.zeros((r, r))
+    T[:, 0] = phi
+    T[: r - 1, 1:] = np.eye(r - 1)
+    RR = np.outer(rvec, rvec)
+    try:
+        P = np.linalg.solve(np.eye(r * r) - np.kron(T, T), RR.ravel()).reshape(r, r)
+    except np.linalg.LinAlgError:
+        return None
+    a = np.zeros(r)
+    n = len(z)
+    innov = np.empty(n)
+    ssq = 0.0
+    sumlog = 0.0
+    steady = False
+    for t in range(n):
+        F = P[0, 0]
+        if not F > 0:
+            return None
+        v = z[t] - a[0]
+        tpz = T @ P[:, 0]
+        a = T @ a + tpz * (v / F)
+        if not steady:
+            nxt = T @ P @ T.T - np.outer(tpz, tpz) / F + RR
+            steady = bool(np.max(np.abs(nxt - P)) < 1e-12)
+            P = nxt
+        innov[t] = v
+        ssq += v * v / F
+        sumlog += math.log(F)
+    sigma2 = ssq / n
+    if not sigma2 > 0:
+        return None
+    loglik = -0.5 * (n * math.log(2 * math.pi * sigma2) + sumlog + n)
+    return loglik, sigma2, innov
+
+
+def refit_ml(x: np.ndarray, fit: Fit) -> Fit:
+    """Refits a chosen order by exact maximum likelihood, starting from its
+    conditional-sum-of-squares estimates; keeps the original when the refit
+    fails or lands on a near-unit root."""
+    y = difference(x, fit.d)
+    n = len(y)
+    p, q, c = fit.p, fit.q, fit.constant
+    scale = float(np.std(y)) or 1.0
+
+    def unpack(theta):
+        return theta[:p], theta[p : p + q], (theta[p + q] * scale if c else 0.0)
+
+    def objective(theta):
+        ar, ma, mu = unpack(theta)
+        res = arma_exact_loglik(y - mu, ar, ma)
+        return 1e300 if res is None else -res[0]
+
+    start = np.concatenate([fit.ar, fit.ma, [fit.mu / scale] if c else []])
+    if len(start) == 0:
+        res = arma_exact_loglik(y, np.zeros(0), np.zeros(0))
+        best = start
+    else:
+        best = _nelder_mead(objective, start, step=0.05)
+    ar, ma, mu = unpack(best)
+    res = arma_exact_loglik(y - mu, ar, ma)
+    if res is None or not (_roots_ok(ar, -1.0) and _roots_ok(ma, 1.0)):
+        return fit
+    loglik, sigma2, innov = res
+    npar = p + q + (1 if c else 0) + 1
+    denom = n - npar - 1
+    aicc = -2 * loglik + 2 * npar + (2 * npar * (npar + 1) / denom if denom > 0 else math.inf)
+    return Fit(p, fit.d, q, c, np.asarray(ar, float), np.asarray(ma, float), float(mu), sigma2, loglik, aicc, n, innov)
+
+
 def choose_d(x: np.ndarray, max_d: int = 2) -> int:
     return int(kpss_kernel(np.asarray(x, float), max_d)["ndiffs"])
 
@@ -227,7 +313,7 @@ def auto_arima(x: np.ndarray, max_d: int = 2) -> tuple[Fit | None, str]:
                 best = f
                 improved = True
                 break
-    return best, "ok"
+    return refit_ml(x, best), "ok"
 
 
 def psi_weights(fit: Fit, h: int) -> np.ndarray:
