@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvane.functions.time import round_half_up
 from tickvane.operators.bars import order_key
+from tickvane.streaming import stream_settings
 
 
 def stream_ohlcv(
@@ -56,6 +57,8 @@ def run_bar_stream(
     checkpoint: str,
     files_per_trigger: int = 1,
     lateness: str = "10 minutes",
+    state_partitions: int | None = None,
+    rocksdb: bool = True,
 ) -> None:
     """Processes every trade file available under ``landing`` and stops.
 
@@ -65,12 +68,13 @@ def run_bar_stream(
     exactly once.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    query = (
-        stream_ohlcv(stream, lateness=lateness)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out)
-    )
+    with stream_settings(spark, state_partitions, rocksdb):
+        query = (
+            stream_ohlcv(stream, lateness=lateness)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(out)
+        )
     query.awaitTermination()

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvane.operators.pages import parse_pages, pages_to_trades, split_pages
+from tickvane.operators.pages import pages_to_trades, parse_pages, split_pages
+from tickvane.streaming import stream_settings
 
 TRADE_COLS = ["venue", "symbol", "since", "pos", "ts", "price", "amount", "side", "order_type", "fetched_at"]
 
@@ -29,16 +30,30 @@ def stream_page_trades(fetches: DataFrame, repeat_window: str = "1 day") -> Data
     return pages_to_trades(accepted, keep_empty=True).select(*TRADE_COLS)
 
 
-def run_page_stream(spark: SparkSession, landing: str, schema, out: str, checkpoint: str, files_per_trigger: int = 1) -> None:
-    """Ingests every fetch file available under ``landing`` and stops."""
+def run_page_stream(
+    spark: SparkSession,
+    landing: str,
+    schema,
+    out: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    state_partitions: int | None = None,
+    rocksdb: bool = True,
+) -> None:
+    """Ingests every fetch file available under ``landing`` and stops.
+
+    Progress lives in ``checkpoint``: a later run continues with the files
+    that arrived since.
+    """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    query = (
-        stream_page_trades(stream)
-        .writeStream.format("parquet")
-        .partitionBy("symbol")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out)
-    )
+    with stream_settings(spark, state_partitions, rocksdb):
+        query = (
+            stream_page_trades(stream)
+            .writeStream.format("parquet")
+            .partitionBy("symbol")
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(out)
+        )
     query.awaitTermination()
