@@ -103,3 +103,19 @@ def test_rerun_adds_no_rows_and_newer_fetch_wins(spark, scratch_dir):
     archive_pages(refetch, arch)
     seen = read_archive(spark, arch).where((F.col("since") == newest.since) & (F.col("symbol") == newest.symbol)).collect()
     assert len(seen) == 1 and seen[0].fetched_at > newest.fetched_at
+
+
+def test_chain_walk_stops_before_a_repeated_page(spark):
+    from tickvane.operators.pages import chain_walk
+
+    # Made-up cursor chains: one loops back (0 -> 5 -> 9 -> 5), one breaks
+    # (0 -> 3 -> missing 4), one ends on an empty page, one has no page 0.
+    rows = [
+        ("v", "A", 0, 5, 10), ("v", "A", 5, 9, 10), ("v", "A", 9, 5, 10),
+        ("v", "B", 0, 3, 10), ("v", "B", 3, 4, 10),
+        ("v", "C", 0, 7, 10), ("v", "C", 7, 7, 0), ("v", "C", 11, 12, 10),
+        ("v", "D", 2, 3, 10),
+    ]
+    pages = spark.createDataFrame(rows, "venue string, symbol string, since long, next_since long, n_trades int")
+    got = sorted((r.symbol, r.step, r.since) for r in chain_walk(pages).collect())
+    assert got == [("A", 0, 0), ("A", 1, 5), ("A", 2, 9), ("B", 0, 0), ("B", 1, 3), ("C", 0, 0), ("C", 1, 7)]

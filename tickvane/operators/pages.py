@@ -137,7 +137,6 @@ def chain_walk(pages: DataFrame, max_rounds: int | None = None) -> DataFrame:
     lineage stays short and a lost executor costs one round. A chain that
     loops back stops before its first repeated page.
     """
-    spark = pages.sparkSession
     nodes = pages.select(*CHAIN, "since", "next_since", F.col("n_trades").alias("trades")).persist()
     succ = (
         nodes.where((F.col("trades") > 0) & (F.col("next_since") != F.col("since")))
@@ -147,22 +146,33 @@ def chain_walk(pages: DataFrame, max_rounds: int | None = None) -> DataFrame:
     if max_rounds is None:
         longest = nodes.groupBy(*CHAIN).count().agg(F.max("count")).first()[0] or 1
         max_rounds = max(1, int(longest).bit_length())
-    jumps = [succ.checkpoint(eager=True)]
-    for _ in range(max_rounds - 1):
-        j = jumps[-1]
-        a = j.alias("a")
-        b = j.alias("b")
-        nxt = a.join(b, [F.col("a.venue") == F.col("b.venue"), F.col("a.symbol") == F.col("b.symbol"), F.col("a.dst") == F.col("b.src")]).select(
-            F.col("a.venue").alias("venue"), F.col("a.symbol").alias("symbol"), F.col("a.src").alias("src"), F.col("b.dst").alias("dst")
+    # One table holds both the jump pointers (kind 0: src -> dst after 2^k
+    # steps) and the pages reached so far (kind 1: node at step), so each
+    # round is a single checkpoint.
+    jumps0 = succ.select(*CHAIN, F.lit(0).alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"))
+    start = nodes.where(F.col("since") == 0).select(
+        *CHAIN, F.lit(1).alias("kind"), F.col("since").alias("a"), F.lit(0).cast("bigint").alias("b")
+    )
+    state = jumps0.unionByName(start).checkpoint(eager=True)
+    for k in range(max_rounds):
+        jumps = state.where(F.col("kind") == 0)
+        reached = state.where(F.col("kind") == 1)
+        hop = reached.alias("r").join(
+            jumps.alias("j"),
+            [F.col("r.venue") == F.col("j.venue"), F.col("r.symbol") == F.col("j.symbol"), F.col("r.a") == F.col("j.a")],
+        ).select(
+            F.col("r.venue").alias("venue"), F.col("r.symbol").alias("symbol"), F.lit(1).alias("kind"),
+            F.col("j.b").alias("a"), (F.col("r.b") + F.lit(1 << k)).alias("b"),
         )
-        jumps.append(nxt.checkpoint(eager=True))
-    reached = nodes.where(F.col("since") == 0).select(*CHAIN, F.col("since").alias("node"), F.lit(0).cast("bigint").alias("step"))
-    reached = reached.checkpoint(eager=True)
-    for k, j in enumerate(jumps):
-        hop = reached.join(j.withColumnRenamed("src", "node"), [*CHAIN, "node"]).select(
-            *CHAIN, F.col("dst").alias("node"), (F.col("step") + F.lit(1 << k)).alias("step")
+        longer = jumps.alias("x").join(
+            jumps.alias("y"),
+            [F.col("x.venue") == F.col("y.venue"), F.col("x.symbol") == F.col("y.symbol"), F.col("x.b") == F.col("y.a")],
+        ).select(
+            F.col("x.venue").alias("venue"), F.col("x.symbol").alias("symbol"), F.lit(0).alias("kind"),
+            F.col("x.a").alias("a"), F.col("y.b").alias("b"),
         )
-        reached = reached.unionByName(hop).checkpoint(eager=True)
+        state = reached.unionByName(hop).unionByName(longer).checkpoint(eager=True)
+    reached = state.where(F.col("kind") == 1).select(*CHAIN, F.col("a").alias("node"), F.col("b").alias("step"))
     first_seen = Window.partitionBy(*CHAIN, "node")
     marked = reached.withColumn("_first", F.min("step").over(first_seen))
     repeat_at = marked.where(F.col("step") > F.col("_first")).groupBy(*CHAIN).agg(F.min("step").alias("_stop"))
