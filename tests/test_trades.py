@@ -19,6 +19,7 @@ CASES = [
     (TR.events_as_trades, TR.EVENTS_AS_TRADES_SQL, [], "sf0.01"),
     (TR.events_hourly_bars, TR.EVENTS_HOURLY_BARS_SQL, ["symbol", "bar_ts"], "sf0.01"),
     (TR.hourly_bars_upsert, B.HOURLY_OHLCV_SQL, ["venue", "symbol", "bar_ts"], "odd"),
+    (TR.pair_listing_check, TR.PAIR_LISTING_CHECK_SQL, ["venue", "symbol"], "odd"),
 ]
 
 

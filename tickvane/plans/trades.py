@@ -31,6 +31,24 @@ def trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_trades(_ticks(spark, tables_dir).select("venue", "symbol", "trade_id"))
 
 
+def pair_listing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair in the feed with its distinct trade count and whether the
+    instrument list has it, with its listing status.
+
+    The instrument list is a fixed, small reference table, so it is
+    broadcast; the feed is counted in two phases and never shuffled whole.
+    """
+    counts = count_trades(_ticks(spark, tables_dir).select("venue", "symbol", "trade_id"))
+    listed = read_table(spark, tables_dir, "instruments").select("symbol", "status")
+    return counts.join(F.broadcast(listed), "symbol", "left").select(
+        "venue",
+        "symbol",
+        F.col("trade_count").alias("trades"),
+        F.col("status").isNotNull().alias("listed"),
+        "status",
+    )
+
+
 def trade_ticks_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed with repeated deliveries merged, stored partitioned by symbol."""
     out = new_output_dir(spark, "trade_table")
@@ -179,3 +197,10 @@ SELECT symbol, date_trunc('hour', ts) AS bar_ts,
        round(sum(amount)::DECIMAL(38, 12), 6)::DOUBLE AS volume
 FROM e WHERE ts IS NOT NULL AND symbol IS NOT NULL AND price IS NOT NULL GROUP BY ALL
 """
+
+#: Reference SQL (DuckDB) for pair_listing_check.
+PAIR_LISTING_CHECK_SQL = """
+WITH c AS (SELECT venue, symbol, count(DISTINCT trade_id) AS trades FROM trade_ticks GROUP BY ALL)
+SELECT c.venue, c.symbol, c.trades, i.status IS NOT NULL AS listed, i.status
+FROM c LEFT JOIN instruments i ON i.symbol = c.symbol
+"""
