@@ -184,3 +184,72 @@ def test_overlay_vector_register_and_merge(spark):
     assert spark.sql("SELECT count(1) AS c FROM history").first().c == bars.count()
     t = bars.select(F.col("market").alias("symbol"), F.unix_seconds("bar_ts").alias("seq"), "open")
     assert merge_trades(t, t).count() == t.count()
+
+
+def ref_pivots(highs, lows):
+    # ZigZag pivots written step by step from the definition.
+    n = len(highs)
+    mid = [(h + lo) / 2 for h, lo in zip(highs, lows)]
+    out = {}
+    A = (0, mid[0])
+    C = (1, mid[1]) if n > 1 else None
+    trend = None
+    for t in range(1, n):
+        h, lo = highs[t], lows[t]
+        if trend is None:
+            if h >= 1.05 * C[1]:
+                trend = "up"
+            elif lo <= 0.95 * C[1]:
+                trend = "down"
+            else:
+                continue
+        if trend == "up":
+            T = 0.95 * C[1]
+            if h >= C[1]:
+                C = (t, h)
+            if lo <= T:
+                out[A[0]] = A[1]
+                A, C, trend = C, (t, lo), "down"
+        else:
+            T = 1.05 * C[1]
+            if lo <= C[1]:
+                C = (t, lo)
+            if h >= T:
+                out[A[0]] = A[1]
+                A, C, trend = C, (t, h), "up"
+    out[A[0]] = A[1]
+    if C is not None:
+        out[C[0]] = C[1]
+    return out
+
+
+def test_zigzag_pivots_match_definition(spark):
+    got = H.zigzag_pivots(spark, tables_dir(SCALE)).toPandas()
+    bars = duck(SCALE).sql(
+        "SELECT DISTINCT market, timezone('UTC', bar_ts) AS bar_ts, high, low FROM bar_history ORDER BY market, bar_ts"
+    ).df()
+    for m, g in bars.groupby("market"):
+        g = g.reset_index(drop=True)
+        want = ref_pivots(g.high.tolist(), g.low.tolist())
+        mine = got[got.market == m].sort_values("bar_ts")
+        assert [pd.Timestamp(t) for t in mine.bar_ts] == [pd.Timestamp(g.bar_ts[i]) for i in sorted(want)]
+        assert np.allclose(mine["pivot"].to_numpy(), [want[i] for i in sorted(want)])
+
+
+def test_smi_matches_definition(spark):
+    got = H.stochastic_momentum(spark, tables_dir(SCALE)).toPandas()
+    bars = duck(SCALE).sql(
+        "SELECT DISTINCT market, timezone('UTC', bar_ts) AS bar_ts, high, low, close FROM bar_history ORDER BY market, bar_ts"
+    ).df()
+    for m, g in bars.groupby("market"):
+        hi, lo, cl = g.high.tolist(), g.low.tolist(), g.close.tolist()
+        hh = [max(hi[max(0, t - 12): t + 1]) if t >= 12 else hi[t] for t in range(len(hi))]
+        ll = [min(lo[max(0, t - 12): t + 1]) if t >= 12 else lo[t] for t in range(len(lo))]
+        d = [c - (a + b) / 2 for c, a, b in zip(cl, hh, ll)]
+        r = [a - b for a, b in zip(hh, ll)]
+        num = ref_ema(ref_ema(d, 25), 2)
+        den = ref_ema(ref_ema(r, 25), 2)
+        smi = [None if a is None or b is None or b == 0 else 100 * a / (b / 2) for a, b in zip(num, den)]
+        mine = got[got.market == m].sort_values("bar_ts")
+        _close_lists(mine.smi.tolist(), smi)
+        _close_lists(mine.smi_signal.tolist(), ref_ema(smi, 9))
