@@ -54,16 +54,16 @@ def test_upsert_touches_only_new_hours(spark, scratch_dir):
 
     from pyspark.sql import functions as F
 
-    from tickvane.sources.bar_store import merge_trades, read_bars
+    from tickvane.sources.bar_store import merge_delivery, read_bars
 
     ticks = spark.read.parquet(os.path.join(tables_dir("odd"), "trade_ticks.parquet")).where("price IS NOT NULL")
     base = os.path.join(scratch_dir, "upsert")
     first = ticks.where(F.col("ts") < F.to_timestamp(F.lit("2025-02-01")))
-    assert merge_trades(spark, first, f"{base}/t", f"{base}/b", merge_id=1) > 0
+    assert merge_delivery(spark, first, f"{base}/t", f"{base}/b", merge_id=1) > 0
     before = read_bars(spark, f"{base}/b").count()
     late = ticks.where(F.col("ts") >= F.to_timestamp(F.lit("2025-03-30")))
-    assert merge_trades(spark, late, f"{base}/t", f"{base}/b", merge_id=2) > 0
-    assert merge_trades(spark, late, f"{base}/t", f"{base}/b", merge_id=3) == 0
+    assert merge_delivery(spark, late, f"{base}/t", f"{base}/b", merge_id=2) > 0
+    assert merge_delivery(spark, late, f"{base}/t", f"{base}/b", merge_id=3) == 0
     versions = spark.read.parquet(f"{base}/b")
     assert versions.where("merge_id = 3").count() == 0
     untouched = versions.where("merge_id = 1 AND bar_ts < '2025-02-01'").count()

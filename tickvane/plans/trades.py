@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickvane.operators.bars import ohlcv
 from tickvane.session import new_output_dir, read_table, use_utc
 from tickvane.sources.bar_csv import read_labelled_bars_csv, write_labelled_bars_csv
-from tickvane.sources.bar_store import merge_trades, read_bars
+from tickvane.sources.bar_store import merge_delivery, read_bars
 from tickvane.sources.trade_csv import parse_trade_lines, write_trades_csv
 from tickvane.sources.trades import TICK_COLUMNS, as_trades, between_seconds, dedup_trades, json_number, write_trade_table
 from tickvane.sources.trades import trade_counts as count_trades
@@ -116,9 +116,9 @@ def hourly_bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = _ticks(spark, tables_dir).where(F.col("price").isNotNull())
     split = F.to_timestamp(F.lit(UPSERT_SPLIT))
     trades, bars = f"{out}/trades", f"{out}/bars"
-    merge_trades(spark, ticks.where(F.col("recv_at") < split), trades, bars, merge_id=1)
-    merge_trades(spark, ticks.where(F.col("recv_at") >= split), trades, bars, merge_id=2)
-    merge_trades(spark, ticks.where(F.col("recv_at") >= split), trades, bars, merge_id=3)
+    merge_delivery(spark, ticks.where(F.col("recv_at") < split), trades, bars, merge_id=1)
+    merge_delivery(spark, ticks.where(F.col("recv_at") >= split), trades, bars, merge_id=2)
+    merge_delivery(spark, ticks.where(F.col("recv_at") >= split), trades, bars, merge_id=3)
     return read_bars(spark, bars)
 
 

@@ -33,7 +33,7 @@ def _with_hour(trades: DataFrame) -> DataFrame:
     return trades.withColumn("bar_ts", bucket_start("ts", 3600)).withColumn("bar_date", F.to_date("bar_ts"))
 
 
-def merge_trades(spark: SparkSession, trades: DataFrame, trade_path: str, bar_path: str, merge_id: int | None = None) -> int:
+def merge_delivery(spark: SparkSession, trades: DataFrame, trade_path: str, bar_path: str, merge_id: int | None = None) -> int:
     """Merges a delivery of trades into the stores; returns the number of new trades.
 
     ``merge_id`` orders bar versions; it defaults to the current time in
