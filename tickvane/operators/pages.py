@@ -116,14 +116,19 @@ def resume_cursors(pages: DataFrame) -> DataFrame:
 
 def missing_pages(pages: DataFrame) -> DataFrame:
     """Pages with trades whose successor cursor has no page, except each
-    chain's newest page (the frontier)."""
-    newest = Window.partitionBy(*CHAIN)
-    cand = pages.withColumn("_head", F.max("since").over(newest)).where(
-        (F.col("n_trades") > 0) & (F.col("since") != F.col("_head"))
-    )
+    chain's newest page (the frontier).
+
+    Gaps are found by an anti-join keyed by cursor, which spreads evenly
+    however long a chain is; only the few gap rows then meet the per-chain
+    newest cursor, computed by a partial aggregate.
+    """
+    cand = pages.where(F.col("n_trades") > 0).select(*CHAIN, "since", "next_since")
     have = pages.select(*CHAIN, F.col("since").alias("next_since"))
     gaps = cand.join(have, [*CHAIN, "next_since"], "left_anti")
-    return gaps.select(*CHAIN, F.col("since").alias("after_since"), F.col("next_since").alias("missing_since"))
+    heads = pages.groupBy(*CHAIN).agg(F.max("since").alias("_head"))
+    return gaps.join(heads, CHAIN).where(F.col("since") != F.col("_head")).select(
+        *CHAIN, F.col("since").alias("after_since"), F.col("next_since").alias("missing_since")
+    )
 
 
 def chain_walk(pages: DataFrame, max_rounds: int | None = None) -> DataFrame:
