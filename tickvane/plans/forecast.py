@@ -13,11 +13,11 @@ from tickvane.session import new_output_dir
 ACCURACY = ["me", "rmse", "mae", "mpe", "mape", "mase", "acf1"]
 
 
-def models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def models(spark: SparkSession, tables_dir: str, values: DataFrame | None = None) -> DataFrame:
     """Fits every market once and stores the model table, so the jobs built on it
     read fitted models instead of refitting."""
     out = new_output_dir(spark, "arima_models")
-    AR.fit_arima(newest_opens(spark, tables_dir)).write.parquet(out)
+    AR.fit_arima(values if values is not None else newest_opens(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -46,8 +46,9 @@ def arima_scenario_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arima_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecasting study per market: model, 20-step forecast, accuracy,
     ADF test, and the ACF and PACF of the opens."""
-    values = newest_opens(spark, tables_dir)
-    fitted = models(spark, tables_dir)
+    # The newest opens feed the fit, the ACF and the ADF test: computed once.
+    values = newest_opens(spark, tables_dir).persist()
+    fitted = models(spark, tables_dir, values)
     fc = AR.forecast_arima(fitted, HORIZON)
     fc_arrays = fc.groupBy("market").agg(
         F.sort_array(F.collect_list(F.struct("step", "mean", "lo95", "hi95"))).alias("_f")
