@@ -78,3 +78,19 @@ def test_ties_on_time_break_by_sequence_under_any_partitioning(spark):
     for n in (1, 3, 7):
         out = ohlcv(df.repartition(n), keys=("symbol",), order=("ts", "seq")).orderBy("bar_ts").collect()
         assert [(r.open, r.close, r.volume) for r in out] == [(1.0, 3.0, None), (7.0, 7.0, None)]
+
+
+def test_widths_that_do_not_nest_match_direct_bars(spark):
+    import os
+
+    from tickvane.operators.bars import ohlcv_widths
+    from tickvane.sources.trades import dedup_trades
+
+    ticks = spark.read.parquet(os.path.join(tables_dir("odd"), "trade_ticks.parquet")).select(
+        "trade_id", "venue", "symbol", "ts", "price", "amount"
+    )
+    trades = dedup_trades(ticks.where("price IS NOT NULL"))
+    multi = ohlcv_widths(trades, (60, 90, 3600)).toPandas()
+    for w in (60, 90, 3600):
+        direct = ohlcv(trades, width_seconds=w).toPandas()
+        assert_same(multi[multi.width_s == w].drop(columns="width_s"), direct, KEY, abs_=2e-6)
