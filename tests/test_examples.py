@@ -129,3 +129,36 @@ def test_identical_trades_with_different_ids_both_count(spark):
     bar = ohlcv(dedup_trades(df)).first()
     assert bar.volume == 2.0 and bar.bar_ts.hour == 1
     assert np.isclose(bar.open, 10.0)
+
+
+def test_page_files_stream_into_trades(spark, scratch_dir):
+    from tickvane.sources.pages import read_page_trades
+    from tickvane.streaming import stream_settings
+    from tickvane.streaming.pages import stream_page_files, stream_page_trades
+
+    landing = os.path.join(scratch_dir, "page-landing")
+    os.makedirs(landing, exist_ok=True)
+    # Made-up page files of one pair, landing one after the other.
+    bodies = [
+        ("v-AAA-trades-0.json", '{"error":[],"result":{"AAA":[["10.5","0.25",1391153715.1029,"b","l",""]],"last":"7"}}'),
+        ("v-AAA-trades-7.json", '{"error":["EService:Unavailable"]}'),
+    ]
+    out, ckpt = os.path.join(scratch_dir, "page-stream-out"), os.path.join(scratch_dir, "page-stream-ckpt")
+
+    def run():
+        with stream_settings(spark, 2, True):
+            q = (
+                stream_page_trades(stream_page_files(spark, landing))
+                .writeStream.format("parquet")
+                .option("checkpointLocation", ckpt)
+                .trigger(availableNow=True)
+                .start(out)
+            )
+        q.awaitTermination()
+
+    for name, body in bodies:
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write(body)
+        run()
+    got = read_page_trades(spark, out).collect()
+    assert [(r.symbol, r.since, r.pos, r.price) for r in got] == [("AAA", 0, 0, 10.5)]

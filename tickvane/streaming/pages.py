@@ -11,6 +11,9 @@ the trades of an older one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickvane.functions.pages import page_name_parts
 
 from tickvane.operators.pages import pages_to_trades, parse_pages, split_pages
 from tickvane.streaming import stream_settings
@@ -18,6 +21,31 @@ from tickvane.streaming import stream_settings
 TRADE_COLS = ["venue", "symbol", "since", "pos", "ts", "price", "amount", "side", "order_type", "fetched_at"]
 
 
+def stream_page_files(spark: SparkSession, path: str, files_per_trigger: int = 100) -> DataFrame:
+    """A stream of page fetches from page files landing in ``path``.
+
+    Each file is one fetch named ``<venue>-<pair>-trades-<since>.json``; its
+    modification time stands for the fetch time. Files must land atomically
+    (written elsewhere, then moved in), since a file stream reads each path
+    once.
+    """
+    df = (
+        spark.readStream.option("wholetext", True)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .text(path)
+    )
+    name = F.col("_metadata.file_name")
+    parts = page_name_parts(name)
+    return df.select(
+        parts["venue"].alias("venue"),
+        parts["symbol"].alias("symbol"),
+        parts["since"].alias("since"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        name.alias("file_name"),
+        F.col("value").alias("body"),
+    )
+
+
 def stream_page_trades(fetches: DataFrame, repeat_window: str = "1 day") -> DataFrame:
     """Trades of the accepted fetches in a stream of raw page fetches.
 
