@@ -78,6 +78,8 @@ def ohlcv(
     no row.
     """
     t = trades.where(F.col(ts).isNotNull() & F.col(price).isNotNull())
+    if len(order) == 3 and _long_tiebreak(trades, (order[0], order[2])):
+        return _ohlcv_by_part(t, keys, width_seconds, order, price, amount)
     key = order_key(order, _long_tiebreak(trades, order))
     return (
         t.groupBy(*keys, bucket_start(ts, width_seconds).alias("bar_ts"))
@@ -85,6 +87,39 @@ def ohlcv(
     )
 
 
+def _ohlcv_by_part(t: DataFrame, keys, width_seconds: int, order, price: str, amount: str) -> DataFrame:
+    """Bars ordered by (time, part, sequence), e.g. (time, file, line) or (time, page, position).
+
+    First every (key, window, part) is reduced with an exact decimal (time,
+    sequence) key, a hash aggregate over all rows; then each bar takes its
+    first and last trade among those few partial rows by (time, part,
+    sequence).
+    """
+    ts, part, seq = order
+    k = order_key((ts, seq))
+    partial = t.groupBy(*keys, bucket_start(ts, width_seconds).alias("bar_ts"), part).agg(
+        F.min_by(price, k).alias("_open"),
+        F.min(k).alias("_first"),
+        F.min(ts).alias("_t0"),
+        F.max_by(price, k).alias("_close"),
+        F.max(k).alias("_last"),
+        F.max(ts).alias("_t1"),
+        F.max(price).alias("_high"),
+        F.min(price).alias("_low"),
+        F.sum(amount).alias("_vol"),
+    )
+    # The first trade of a part has its earliest time, the last its latest.
+    first = F.struct(F.col("_t0"), F.col(part), F.col("_first"))
+    last = F.struct(F.col("_t1"), F.col(part), F.col("_last"))
+    return partial.groupBy(*keys, "bar_ts").agg(
+        F.min_by("_open", first).alias("open"),
+        F.max("_high").alias("high"),
+        F.min("_low").alias("low"),
+        F.max_by("_close", last).alias("close"),
+        round_half_up(F.sum("_vol"), 6).alias("volume"),
+    )
+
+
 def _long_tiebreak(df: DataFrame, order: Sequence[str]) -> bool:
     if len(order) != 2:
         return False
