@@ -142,7 +142,7 @@ def chain_walk(pages: DataFrame, max_rounds: int | None = None) -> DataFrame:
     lineage stays short and a lost executor costs one round. A chain that
     loops back stops before its first repeated page.
     """
-    nodes = pages.select(*CHAIN, "since", "next_since", F.col("n_trades").alias("trades")).persist()
+    nodes = pages.select(*CHAIN, "since", "next_since", F.col("n_trades").alias("trades")).checkpoint(eager=True)
     succ = (
         nodes.where((F.col("trades") > 0) & (F.col("next_since") != F.col("since")))
         .select(*CHAIN, F.col("since").alias("src"), F.col("next_since").alias("dst"))

@@ -46,8 +46,9 @@ def arima_scenario_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arima_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecasting study per market: model, 20-step forecast, accuracy,
     ADF test, and the ACF and PACF of the opens."""
-    # The newest opens feed the fit, the ACF and the ADF test: computed once.
-    values = newest_opens(spark, tables_dir).persist()
+    # The newest opens feed the fit, the ACF and the ADF test: computed once
+    # and kept in the checkpoint folder.
+    values = newest_opens(spark, tables_dir).checkpoint(eager=True)
     fitted = models(spark, tables_dir, values)
     fc = AR.forecast_arima(fitted, HORIZON)
     fc_arrays = fc.groupBy("market").agg(
