@@ -78,3 +78,21 @@ def test_bar_csv_layouts_round_trip(spark, scratch_dir):
                     paths[os.path.join(d, f)] = sym_dir.split("=", 1)[1]
     by_file = read_bars_csv(spark, paths)
     assert by_file.count() == bars.count()
+
+
+def test_trade_csv_files_read_and_parse(spark, scratch_dir):
+    from tickvane.operators.bars import ohlcv
+    from tickvane.sources.trade_csv import parse_trade_lines, read_trade_csv_files
+
+    folder = os.path.join(scratch_dir, "trade-csv")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up trade files: one clean, one with a header and a bad line.
+    with open(os.path.join(folder, "v-1-AAA-trades-000.csv"), "w") as fh:
+        fh.write("3600,10.0,1.0\n3601,11.0,2.0\n3602,9.0,1.5\n")
+    with open(os.path.join(folder, "v-1-BBB-trades-001.csv"), "w") as fh:
+        fh.write("timestamp,price,amount\r\n7200,5.0,1.0\r\n7201,abc,1.0\r\n")
+    lines = read_trade_csv_files(spark, folder)
+    good, bad = parse_trade_lines(lines)
+    assert good.count() == 4 and bad.count() == 2
+    bars = {r.symbol: (r.open, r.high, r.low, r.close, r.volume) for r in ohlcv(good, order=("ts", "file_name", "line_no")).collect()}
+    assert bars == {"AAA": (10.0, 11.0, 9.0, 9.0, 4.5), "BBB": (5.0, 5.0, 5.0, 5.0, 1.0)}

@@ -37,6 +37,23 @@ def file_parts(file_name) -> tuple[F.Column, F.Column]:
     )
 
 
+def read_trade_csv_files(spark, path: str) -> DataFrame:
+    """Lines of headerless trade CSV files as ``(file_name, line_no, line)``.
+
+    ``line_no`` orders the lines of a file as they appear (split start, then
+    position within the split) without a per-file window, so a large file is
+    read by many tasks; it counts positions, not necessarily 1, 2, 3.
+    """
+    df = spark.read.text(path)
+    row_in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    key = F.col("_metadata.file_block_start").cast("decimal(38,0)") * F.lit(1 << 33).cast("decimal(38,0)") + row_in_split
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        key.cast("decimal(38,0)").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def parse_trade_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """``(trades, rejected)`` from a table of ``(file_name, line_no, line)``.
 
