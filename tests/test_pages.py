@@ -119,3 +119,17 @@ def test_chain_walk_stops_before_a_repeated_page(spark):
     pages = spark.createDataFrame(rows, "venue string, symbol string, since long, next_since long, n_trades int")
     got = sorted((r.symbol, r.step, r.since) for r in chain_walk(pages).collect())
     assert got == [("A", 0, 0), ("A", 1, 5), ("A", 2, 9), ("B", 0, 0), ("B", 1, 3), ("C", 0, 0), ("C", 1, 7)]
+
+
+def test_missing_pages_reports_lost_successors(spark):
+    from tickvane.operators.pages import missing_pages
+
+    # Made-up chain state: page 5 points to 9, which was never archived;
+    # page 30 is empty and page 40 is the frontier, so neither is reported.
+    rows = [
+        ("v", "A", 0, 5, 10), ("v", "A", 5, 9, 10), ("v", "A", 20, 25, 10), ("v", "A", 25, 40, 10),
+        ("v", "A", 30, 31, 0), ("v", "A", 40, 41, 10), ("v", "B", 0, 1, 10),
+    ]
+    pages = spark.createDataFrame(rows, "venue string, symbol string, since long, next_since long, n_trades int")
+    got = sorted(tuple(r) for r in missing_pages(pages).collect())
+    assert got == [("v", "A", 5, 9)]
