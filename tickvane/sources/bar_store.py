@@ -51,7 +51,7 @@ def merge_delivery(spark: SparkSession, trades: DataFrame, trade_path: str, bar_
     count = new.count()
     if count == 0:
         return 0
-    write_partitioned(new, trade_path, ["bar_date"], mode="append")
+    write_partitioned(new, trade_path, ["bar_date"], mode="append", sort_by=["venue", "symbol", "ts"])
     touched = new.select(*KEYS, "bar_ts", "bar_date").distinct()
     all_trades = spark.read.parquet(trade_path)
     hours = all_trades.join(touched, [*KEYS, "bar_ts", "bar_date"], "left_semi")

@@ -104,7 +104,7 @@ def write_trade_table(trades: DataFrame, path: str, partition_by=("symbol",), mo
     """Writes trades as Parquet partitioned by symbol, in balanced files."""
     from tickvane.sources.writes import write_partitioned
 
-    write_partitioned(trades, path, list(partition_by), mode=mode)
+    write_partitioned(trades, path, list(partition_by), mode=mode, sort_by=["ts"] if "ts" in trades.columns else [])
 
 
 def merge_trades(*tables: DataFrame, key=("symbol", "seq")) -> DataFrame:
