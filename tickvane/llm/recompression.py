@@ -21,56 +21,66 @@ from tickvane.llm.text import mix
 
 @dataclass
 class Symbols:
+    """Symbols of a slice of rows; ``first`` marks those that begin a row."""
+
     names: np.ndarray
-    rows: np.ndarray
+    first: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
 
 def tokens(names: np.ndarray, offsets: np.ndarray) -> Symbols:
     """Level 0: the tokens themselves. Row i has the tokens offsets[i] to offsets[i + 1]."""
-    place = np.arange(len(names), dtype=np.int64)
-    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    return Symbols(names, rows, place, place + 1)
+    place = np.arange(len(names), dtype=np.int32)
+    first = np.zeros(len(names) + 1, dtype=bool)
+    first[offsets] = True
+    return Symbols(names, first[:-1], place, place + 1)
 
 
-def _merge(s: Symbols, opens: np.ndarray, names: np.ndarray, before: np.ndarray, after: np.ndarray) -> Symbols:
-    """Joins symbols into groups that begin at ``opens``.
+def _neighbours(s: Symbols) -> tuple[np.ndarray, np.ndarray]:
+    """Where the context of the symbol before begins, and of the one after ends.
 
-    ``before`` and ``after`` tell which groups also depend on the symbol next to them.
     Beyond the first and last symbol lies a place that no sequence holds.
     """
-    ends = np.append(opens[1:], len(s.names))
-    low = np.append(s.low, -1)
-    high = np.append(s.high, np.iinfo(np.int64).max)
-    return Symbols(
-        names,
-        s.rows[opens],
-        np.where(before, low[opens - 1], s.low[opens]),
-        np.where(after, high[ends], s.high[ends - 1]),
-    )
+    low, high = np.empty_like(s.low), np.empty_like(s.high)
+    low[0], high[-1] = -1, np.iinfo(np.int32).max
+    low[1:], high[:-1] = s.low[:-1], s.high[1:]
+    return low, high
+
+
+def _groups(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last symbols of groups whose later members are ``joined``; which have several."""
+    opens = ~joined
+    closes = np.append(opens[1:], True)
+    return opens, closes, np.flatnonzero(~closes[opens])
 
 
 def _name_runs(s: Symbols) -> Symbols:
-    new = np.ones(len(s.names), dtype=bool)
-    new[1:] = (s.names[1:] != s.names[:-1]) | (s.rows[1:] != s.rows[:-1])
-    opens = np.flatnonzero(new)
-    length = np.diff(np.append(opens, len(s.names))).astype(np.uint64)
+    """A run of one symbol gets a name of its own. All depend on their neighbours being others."""
+    joined = np.zeros(len(s.names), dtype=bool)
+    joined[1:] = (s.names[1:] == s.names[:-1]) & ~s.first[1:]
+    opens, closes, runs = _groups(joined)
+    low, high = _neighbours(s)
     names = s.names[opens]
-    names = np.where(length > 1, mix(names + length * np.uint64(0xA24BAED4963EE407)), names)
-    every = np.ones(len(opens), dtype=bool)
-    return _merge(s, opens, names, every, every)
+    if len(runs):
+        length = np.flatnonzero(closes)[runs] - np.flatnonzero(opens)[runs] + 1
+        names[runs] = mix(names[runs] + length.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+    return Symbols(names, s.first[opens], low[opens], high[closes])
 
 
 def _name_pairs(s: Symbols, level: int) -> Symbols:
-    opener = (mix(s.names + np.uint64(level)) & np.uint64(1)).astype(bool)
-    joined = np.zeros(len(s.names), dtype=bool)  # closes a pair with the symbol before it
-    joined[1:] = opener[:-1] & ~opener[1:] & (s.rows[1:] == s.rows[:-1])
-    opens = np.flatnonzero(~joined)
-    pair = np.append(joined, False)[opens + 1]
-    second = s.names[np.minimum(opens + 1, len(s.names) - 1)]
-    names = np.where(pair, mix(s.names[opens] * np.uint64(0x9FB21C651E98DF25) + second), s.names[opens])
-    return _merge(s, opens, names, ~pair & ~opener[opens], ~pair & opener[opens])
+    """A single opener depends on no closer following it, a single closer on no opener before."""
+    opener = (s.names >> np.uint64(level) & np.uint64(1)).astype(bool)
+    joined = np.zeros(len(s.names), dtype=bool)
+    joined[1:] = opener[:-1] & ~opener[1:] & ~s.first[1:]
+    opens, closes, pairs = _groups(joined)
+    low, high = _neighbours(s)
+    low = np.where(opener, s.low, low)[opens]
+    high = np.where(opener, high, s.high)[closes]
+    names = s.names[opens]
+    second = s.names[closes][pairs]
+    names[pairs] = mix(names[pairs] * np.uint64(0x9FB21C651E98DF25) + second)
+    return Symbols(names, s.first[opens], low, high)
 
 
 def compress(s: Symbols, level: int) -> Symbols:

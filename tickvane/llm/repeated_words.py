@@ -12,7 +12,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.llm import recompression
@@ -27,45 +27,69 @@ def _representatives(w: tx.Words, at: np.ndarray, window: int, rounds: int) -> n
     A window without a symbol of its own, as in a long run of one word, is represented by
     its whole word sequence.
     """
+    out = tx.sequence_hashes(w.hashes, window)[at]
     symbols = recompression.tokens(w.hashes, w.offsets)
     for level in range(1, rounds + 1):
         symbols = recompression.compress(symbols, level)
-    out = tx.sequence_hashes(w.hashes, window)[at]
-    first = np.searchsorted(symbols.low, at)
-    last = np.searchsorted(symbols.high, at + window, side="right")
+    if not len(at):
+        return out
+    n = len(w.hashes)
+    begun = np.append(0, np.cumsum(np.bincount(np.maximum(symbols.low, 0), minlength=n)))
+    begun[0] += (symbols.low < 0).sum()
+    ended = np.cumsum(np.bincount(np.minimum(symbols.high, n + 1), minlength=n + 2))
+    first, last = begun[at], ended[at + window]
     inside = np.flatnonzero(last > first)
     if not len(inside):
         return out
     place = np.arange(len(symbols.names), dtype=np.uint64)
-    order = (tx.mix(symbols.names + np.uint64(99)) & ~_PLACE) | place
+    order = np.append((symbols.names * np.uint64(0xD6E8FEB86659FD93) & ~_PLACE) | place, ~np.uint64(0))
     bounds = np.stack([first[inside], last[inside]], 1).ravel()
-    least = np.minimum.reduceat(np.append(order, np.uint64(2**64 - 1)), bounds)[::2] & _PLACE
-    least = least.astype(np.int64)
+    least = (np.minimum.reduceat(order, bounds)[::2] & _PLACE).astype(np.int64)
     used = np.zeros(len(symbols.names), dtype=bool)
     used[least] = True
-    chosen = np.flatnonzero(used)
-    low, high = symbols.low[chosen], symbols.high[chosen]
-    names = np.zeros(len(symbols.names), dtype=np.uint64)
+    low, high = symbols.low[used], symbols.high[used]
     context = (high - low).astype(np.uint64)
     for k in range(int((high - low).max())):
-        held = low + k < high
-        context[held] = tx.mix(context[held] ^ w.hashes[(low + k)[held]])
-    names[chosen] = context
+        more = np.flatnonzero(low + k < high)
+        context[more] = (context[more] ^ w.hashes[low[more] + k]) * np.uint64(0x9FB21C651E98DF25)
+        context[more] ^= context[more] >> np.uint64(29)
+    names = np.zeros(len(symbols.names), dtype=np.uint64)
+    names[used] = context
     out[inside] = names[least]
     return out
 
 
 def _rows_of(at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.searchsorted(offsets, at, side="right") - 1
+    """The row of each of the sorted places ``at``."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(at, offsets)))
+
 
+def _entries(names: np.ndarray, rows: np.ndarray, ids: np.ndarray, first_too: bool) -> pa.RecordBatch:
+    """Names by id for one slice of documents, to be matched with those of other slices.
 
-def _per_row(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
-    """The distinct values of each row as a list column."""
-    order = np.lexsort((values, rows))
-    values, rows = values[order], rows[order]
-    new = np.ones(len(values), dtype=bool)
-    new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
-    return tx.lists(values[new].view(np.int64), np.bincount(rows[new], minlength=n), pa.int64())
+    A name that several documents of the slice hold goes on once, from the smallest id. The
+    others are already ``known`` to be repeated, and so is the first if ``first_too``.
+    """
+    if len(names):
+        new = np.ones(len(names), dtype=bool)
+        new[1:] = (names[1:] != names[:-1]) | (rows[1:] != rows[:-1])
+        names, own = names[new], ids[rows[new]]
+        order = np.argsort(names)
+        names, own = names[order], own[order]
+        starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        sizes = np.diff(np.append(starts, len(names)))
+        least = np.minimum.reduceat(own, starts)
+        known = own > np.repeat(least, sizes)
+        if first_too:
+            known = np.repeat(np.logical_or.reduceat(known, starts), sizes)
+        ids = np.concatenate([own[known], least])
+        names = np.concatenate([names[known], names[starts]])
+        known = np.arange(len(names)) < known.sum()
+    else:
+        ids, known = ids[:0], np.zeros(0, dtype=bool)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(names.view(np.int64)), pa.array(known)], ["id", "name", "known"]
+    )
 
 
 def _among(values: np.ndarray, rows: np.ndarray, allowed: pa.Array) -> np.ndarray:
@@ -105,8 +129,7 @@ def repeated_words(
             w = tx.words(texts)
             at = np.flatnonzero(tx.whole_windows(w.offsets, window))
             found = _representatives(w, at, window, rounds)
-            found = _per_row(found, _rows_of(at, w.offsets), len(texts))
-            yield pa.RecordBatch.from_arrays([texts.rows.column("id"), found], ["id", "names"])
+            yield _entries(found, _rows_of(at, w.offsets), texts.rows.column("id").to_numpy(), True)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in tx.slices(batches, "text"):
@@ -115,8 +138,7 @@ def repeated_words(
             own = _rows_of(at, w.offsets)
             shared = _among(_representatives(w, at, window, rounds), own, texts.rows.column("names"))
             found = tx.sequence_hashes(w.hashes, window)[at[shared]]
-            found = _per_row(found, own[shared], len(texts))
-            yield pa.RecordBatch.from_arrays([texts.rows.column("id"), found], ["id", "names"])
+            yield _entries(found, own[shared], texts.rows.column("id").to_numpy(), False)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in tx.slices(batches, "text"):
@@ -137,17 +159,24 @@ def repeated_words(
                 [texts.rows.column("id"), *counts, text], ["id", "n_words", "n_removed", "kept_text"]
             )
 
-    def shared_names(found: DataFrame, every: bool) -> DataFrame:
-        """Names that several documents hold, listed by document; if not ``every``, not for the first."""
-        each = found.where("id is not null").select("id", F.explode("names").alias("name"))
-        spread = each.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        held = each.join(spread.where("low < high"), "name")
-        held = held if every else held.where("id > low")
-        return held.groupBy("id").agg(F.collect_set("name").alias("names"))
-
-    lists = "id long, names array<long>"
-    candidates = shared_names(rows.mapInArrow(represent, lists), True)
-    repeated = shared_names(rows.join(candidates, "id").mapInArrow(name, lists), False)
+    def shared_names(entries: DataFrame, first_too: bool) -> DataFrame:
+        """Names held by another document, or by an earlier one, listed by document.
+
+        What is known already is spread by its id, so a frequent name fills no partition.
+        """
+        entries = entries.withColumn("apart", F.when(F.col("known"), F.col("id")))
+        alike = Window.partitionBy("name", "apart")
+        found = entries.withColumn("low", F.min("id").over(alike))
+        repeated = F.col("known") | (F.col("low") < F.col("id"))
+        if first_too:
+            found = found.withColumn("high", F.max("id").over(alike))
+            repeated |= F.col("id") < F.col("high")
+        return found.where(repeated).groupBy("id").agg(F.collect_set("name").alias("names"))
+
+    entry = "id long, name long, known boolean"
+    named = rows.where("id is not null")
+    candidates = shared_names(named.mapInArrow(represent, entry), True)
+    repeated = shared_names(rows.join(candidates, "id").mapInArrow(name, entry), False)
     return (
         rows.join(repeated, "id", "left")
         .mapInArrow(remove, "id long, n_words long, n_removed long, kept_text string")

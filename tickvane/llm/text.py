@@ -16,12 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text forms a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: Longest word that is read in pieces of eight bytes.
+_SHORT = 64
+#: Masks that keep the first 0 to 8 bytes of a little-endian piece.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,12 +36,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
-def _byte_codes(lower: bool) -> np.ndarray:
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    if lower:
-        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    return codes
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 @lru_cache(maxsize=2)
@@ -63,10 +60,10 @@ def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
 class ByteHashes:
     """Fingerprints of any byte range of ``data``: ``hashes(starts, ends)``."""
 
-    def __init__(self, data: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray):
         self.power, self.inverse = _powers_for(len(data))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_byte_codes(lower)[data] * self.power[: len(data)], out=self.sums[1:])
+        np.cumsum(np.take(_BYTE_CODES, data) * self.power[: len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
@@ -110,9 +107,29 @@ class Words:
     offsets: np.ndarray  # row i has the words offsets[i] to offsets[i + 1]
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    pieces = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # eight bytes from each place
+    sizes = ends - starts
+    hashes = mix((pieces[starts] & _FIRST[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * np.uint64(_BASE))
+    for done in range(8, _SHORT, 8):
+        more = np.flatnonzero((sizes > done) & (sizes <= _SHORT))
+        if not len(more):
+            break
+        piece = pieces[starts[more] + done] & _FIRST[np.minimum(sizes[more] - done, 8)]
+        hashes[more] = mix(hashes[more] ^ piece)
+    long = np.flatnonzero(sizes > _SHORT)
+    if len(long):
+        hashes[long] = ByteHashes(data)(starts[long], ends[long])
+    return hashes
+
+
 def words(texts: Texts, lower: bool = False) -> Words:
     """Words of every row; ``lower`` compares A-Z as a-z."""
-    inside = _IS_WORD[texts.data]
+    data = texts.data
+    if lower:
+        data = data + ((data - np.uint8(65) < 26) * np.uint8(32))
+    inside = (data != 0x20) & (data - np.uint8(9) > 4)
     filled = texts.offsets[:-1] < texts.offsets[1:]
     first, last = texts.offsets[:-1][filled], texts.offsets[1:][filled] - 1
     opens, closes = inside.copy(), inside.copy()
@@ -121,8 +138,7 @@ def words(texts: Texts, lower: bool = False) -> Words:
     opens[first] = inside[first]
     closes[last] = inside[last]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    hashes = ByteHashes(texts.data, lower)(starts, ends)
-    return Words(starts, ends, hashes, np.searchsorted(starts, texts.offsets))
+    return Words(starts, ends, _word_hashes(data, starts, ends), np.searchsorted(starts, texts.offsets))
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
