@@ -110,9 +110,9 @@ def train_language_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
-    per_language: int = 1000,
+    per_language: int = 400,
     dimensions: int = 16,
-    epochs: int = 6,
+    epochs: int = 5,
     rate: float = 2.0,
     seed: int = 5,
 ) -> LanguageModel:
@@ -145,7 +145,7 @@ def train_language_model(
             for lang, buckets, shares in zip(*(sample[c].to_pylist() for c in sample.column_names), strict=True)
             if buckets
         ),
-        key=lambda t: (t[0], len(t[1]), t[1].tolist()),
+        key=lambda t: (t[0], len(t[1]), t[1][:50].tolist(), t[2][:50].tolist()),
     )
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.llm import text as tx
@@ -218,15 +218,15 @@ def repeated_bytes(
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in tx.slices(batches, "text"):
             a = _Anchors(texts, length)
-            order = np.lexsort((a.keys, a.rows))
-            keys, own = a.keys[order], a.rows[order]
-            kept = np.ones(len(keys), dtype=bool)  # two of a kind tell that a text repeats itself
-            kept[2:] = (keys[2:] != keys[:-2]) | (own[2:] != own[:-2])
-            found = tx.lists(keys[kept].view(np.int64), np.bincount(own[kept], minlength=len(texts)), pa.int64())
-            yield pa.RecordBatch.from_arrays([texts.rows.column("id"), found], ["id", "keys"])
+            order = np.argsort(a.keys)
+            keys, ids = a.keys[order], texts.rows.column("id").to_numpy()[a.rows[order]]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+            holders = tx.lists(ids, np.diff(np.append(starts, len(keys))), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(keys[starts].view(np.int64)), holders], ["key", "ids"])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in tx.slices(batches, "text"):
+        listed = (b.filter(b.column("shared").is_valid()) for b in batches)
+        for texts in tx.slices(listed, "text"):
             a = _Anchors(texts, length)
             shared = texts.rows.column("shared")
             theirs = np.repeat(np.arange(len(texts)), shared.value_lengths().to_numpy())
@@ -299,22 +299,21 @@ def repeated_bytes(
                 ["id", "n_bytes", "n_removed", "spans", "kept"],
             )
 
-    each = (
-        rows.mapInArrow(represent, "id long, keys array<long>")
-        .where("id is not null")
-        .select("id", F.explode("keys").alias("key"))
-    )
-    repeated = (
-        each.groupBy("key")
-        .agg(F.count("*").alias("size"))
+    # one row for each anchor and slice of documents, however many of them hold it
+    size = F.sum(F.size("ids")).over(Window.partitionBy("key"))
+    shared = (
+        rows.where("id is not null")
+        .mapInArrow(represent, "key long, ids array<long>")
+        .withColumn("size", size)
         .where("size > 1")
-        .select("key", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks"))
+        .select(F.struct("key", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks")).alias("own"), "ids")
+        .select("own", F.explode("ids").alias("id"))
+        .groupBy("id")
+        .agg(F.collect_set("own").alias("shared"))
     )
-    shared = each.join(repeated, "key").groupBy("id")
-    shared = shared.agg(F.collect_set(F.struct("key", "blocks")).alias("shared"))
-
+    # both joins keep all rows on the left, so that Spark shuffles the texts once for the two
     dealt = (
-        rows.join(shared, "id")
+        rows.join(shared, "id", "left")
         .mapInArrow(
             suffixes, "id long, at long, key long, blocks long, left binary, right binary"
         )

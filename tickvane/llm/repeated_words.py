@@ -132,7 +132,8 @@ def repeated_words(
             yield _entries(found, _rows_of(at, w.offsets), texts.rows.column("id").to_numpy(), True)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in tx.slices(batches, "text"):
+        listed = (b.filter(b.column("names").is_valid()) for b in batches)
+        for texts in tx.slices(listed, "text"):
             w = tx.words(texts)
             at = np.flatnonzero(tx.whole_windows(w.offsets, window))
             own = _rows_of(at, w.offsets)
@@ -176,7 +177,8 @@ def repeated_words(
     entry = "id long, name long, known boolean"
     named = rows.where("id is not null")
     candidates = shared_names(named.mapInArrow(represent, entry), True)
-    repeated = shared_names(rows.join(candidates, "id").mapInArrow(name, entry), False)
+    # both joins keep all rows on the left, so that Spark shuffles the texts once for the two
+    repeated = shared_names(rows.join(candidates, "id", "left").mapInArrow(name, entry), False)
     return (
         rows.join(repeated, "id", "left")
         .mapInArrow(remove, "id long, n_words long, n_removed long, kept_text string")
