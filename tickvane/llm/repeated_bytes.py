@@ -3,7 +3,8 @@
 Indexing every suffix of a corpus would multiply its size by the length looked at. Instead
 each window of ``length`` bytes picks an anchor: of its ``GRAM``-byte strings, that with the
 smallest fingerprint. Equal windows pick equal anchors, so only suffixes that start at an
-anchor are sorted, each with the bytes to its left.
+anchor are sorted, each with the bytes to its left. The anchor itself, which its fingerprint
+stands for, is not sent along.
 
 Spark sorts the suffixes of each anchor string, which gives the suffix array. A stack scan
 over the common prefixes of neighbours gives its interval tree. In each interval the left
@@ -152,7 +153,7 @@ def _coverer(length: int):
             n = table.num_rows
             column = {c: table[c].to_numpy() for c in ["id", "at", "own", *keys]}
             ends = -1 - np.arange(n, dtype=np.int32)  # the end of a text equals nothing
-            right = _matrix(table["right"].chunk(0), length, ends)
+            right = _matrix(table["right"].chunk(0), length - GRAM, ends)
             left = _matrix(table["left"].chunk(0), length - GRAM, ends)
             new = np.ones(n, dtype=bool)
             new[1:] = False
@@ -160,7 +161,7 @@ def _coverer(length: int):
                 new[1:] |= column[key][1:] != column[key][:-1]
             opens = np.flatnonzero(new)
             sizes = np.diff(np.append(opens, n))
-            common = np.append(0, _common(right[:-1], right[1:]))
+            common = GRAM + np.append(0, _common(right[:-1], right[1:]))
             before, after = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
 
             pairs = opens[sizes == 2]  # one interval with one group
@@ -244,7 +245,7 @@ def repeated_bytes(
             back = data[::-1]
             n = len(data)
             left = [back[n - x : n - y] for x, y in zip(at.tolist(), low.tolist(), strict=True)]
-            right = [data[x:y] for x, y in zip(at.tolist(), high.tolist(), strict=True)]
+            right = [data[x + GRAM : y] for x, y in zip(at.tolist(), high.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     texts.rows.column("id").take(pa.array(a.rows[use])),
