@@ -28,8 +28,8 @@ from tickvane.llm.storage import stored
 COLLECTION = 10
 #: MinHash values in a band hash. A key holds twice as many.
 BAND = 2
-#: Share of equal MinHash values, below the threshold by this much, that rules a pair out.
-SLACK = 0.25
+#: A pair is ruled out unverified if its estimated similarity is below the threshold by more.
+SLACK = 0.12
 
 
 def _shingles(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,8 +53,24 @@ def _shingles(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else w.hashes[:0], counts
 
 
+def _sketches(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """256 bytes for each set: one for the smallest fingerprint with each leading byte, or 0."""
+    out = np.zeros((len(counts), 256), dtype=np.uint8)
+    place = np.repeat(np.arange(len(counts)), counts) * 256 + (values >> np.uint64(56)).astype(np.int64)
+    new = np.ones(len(place), dtype=bool)
+    new[1:] = place[1:] != place[:-1]
+    out.ravel()[place[new]] = 1 + tx.mix(values[new]) % np.uint64(255)
+    return out
+
+
+def _similarity(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Estimated similarity of one set to others, from their sketches."""
+    same = np.count_nonzero((others == sketch) & (sketch > 0), axis=1)
+    return same / np.maximum(np.count_nonzero(others | sketch, axis=1), 1)
+
+
 def _signer(size: int):
-    """Signature rows of non-null ids: set size, set fingerprint, MinHashes, band hashes."""
+    """Signature rows: set size, two fingerprints of the set, its sketch and band hashes."""
     n = 2 * COLLECTION * BAND
     seeds = tx.mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)) | np.uint64(1)
 
@@ -81,11 +97,11 @@ def _signer(size: int):
                     pa.array(counts),
                     pa.array(marks[0].view(np.int64)),
                     pa.array(marks[1].view(np.int64)),
-                    pa.array([r.tobytes() for r in (least.T >> np.uint64(32)).astype(np.uint32)], pa.binary()),
+                    pa.array([r.tobytes() for r in _sketches(values, counts)], pa.binary()),
                     tx.lists(np.ascontiguousarray(bands[:COLLECTION].T).ravel().view(np.int64), half, pa.int64()),
                     tx.lists(np.ascontiguousarray(bands[COLLECTION:].T).ravel().view(np.int64), half, pa.int64()),
                 ],
-                ["id", "n_shingles", "mark_a", "mark_b", "least", "first", "second"],
+                ["id", "n_shingles", "mark_a", "mark_b", "sketch", "first", "second"],
             )
 
     return run
@@ -101,22 +117,22 @@ def _set_maker(size: int):
     return run
 
 
-def _likely_pairs(least_share: float):
-    """Pairs of different components whose MinHashes agree often enough to be verified."""
+def _likely_pairs(least: float):
+    """Pairs of different components whose sketches are alike enough to be verified."""
 
     def compare(left: pa.Table, right: pa.Table | None) -> pa.Table | None:
         sides = [left, left if right is None else right]
-        signs = [np.frombuffer(b"".join(s["least"].to_pylist()), np.uint32).reshape(s.num_rows, -1) for s in sides]
+        sketches = [np.frombuffer(b"".join(s["sketch"].to_pylist()), np.uint8).reshape(-1, 256) for s in sides]
         ids = [s["member"].to_numpy() for s in sides]
         groups = [s["component"].to_numpy() for s in sides]
-        found = []
+        a, b = [], []
         for i in range(len(ids[0])):
             at = i + 1 if right is None else 0
             apart = at + np.flatnonzero(groups[1][at:] != groups[0][i])
-            same = (signs[1][apart] == signs[0][i]).mean(axis=1)
-            found.append((i, apart[same >= least_share]))
-        a = np.concatenate([np.full(len(js), ids[0][i]) for i, js in found])
-        b = np.concatenate([ids[1][js] for _, js in found])
+            near = apart[_similarity(sketches[0][i], sketches[1][apart]) >= least]
+            a.append(np.full(len(near), ids[0][i]))
+            b.append(ids[1][near])
+        a, b = np.concatenate(a), np.concatenate(b)
         return pa.table({"a": a, "b": b}) if len(a) else None
 
     return compare
@@ -153,7 +169,7 @@ def near_texts(
     signed = stored(
         rows.mapInArrow(
             _signer(shingle_words),
-            "id long, n_shingles long, mark_a long, mark_b long, least binary, "
+            "id long, n_shingles long, mark_a long, mark_b long, sketch binary, "
             "first array<long>, second array<long>",
         ),
         "text-signatures",
@@ -161,7 +177,7 @@ def near_texts(
     marks = ["mark_a", "mark_b", "n_shingles"]
     filled = signed.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy(*marks).agg(
-        F.min(F.struct("id", "least", "first", "second")).alias("own")
+        F.min(F.struct("id", "sketch", "first", "second")).alias("own")
     )
     classes = stored(classes.select(*marks, "own.*").withColumnRenamed("id", "member"), "text-classes")
 
@@ -192,7 +208,7 @@ def near_texts(
     apart = apart.where("low < high").select("bucket")
     rest = compare_in_buckets(
         placed.join(apart, "bucket", "left_semi").select("bucket", "member", "component"),
-        classes.select("member", "least"),
+        classes.select("member", "sketch"),
         _likely_pairs(percent / 100 - SLACK),
         "a long, b long",
     )
