@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from tickvane.llm import text as tx
 
 #: Hashed words (columns of the matrix) and latent directions.
-FEATURES, DIRECTIONS = 2048, 64
-#: Words of a block; a passage is two neighbouring blocks.
+FEATURES, DIRECTIONS = 2048, 48
+#: Words of a block. Passages that are searched have two blocks, those of the matrix eight.
 BLOCK = 16
 #: Items searched for in one pass over the documents.
 ITEMS_AT_ONCE = 10_000
@@ -44,12 +45,20 @@ def _blocks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return offsets[rows] + place * BLOCK, rows
 
 
+@dataclass
+class LatentSpace:
+    """Rarity of each hashed word, and its weights on the latent directions."""
+
+    rarity: np.ndarray
+    weights: np.ndarray
+
+
 def _test_matrix(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((FEATURES, DIRECTIONS)).astype(np.float32)
 
 
-def latent_space(documents: DataFrame, text_column: str = "text", seed: int = 3) -> np.ndarray:
-    """Weights of each hashed word on the latent directions, from all passages of all texts."""
+def latent_space(documents: DataFrame, text_column: str = "text", seed: int = 3) -> LatentSpace:
+    """The latent space of all passages of all texts."""
     test = _test_matrix(seed)
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +66,7 @@ def latent_space(documents: DataFrame, text_column: str = "text", seed: int = 3)
         seen, passages = np.zeros(FEATURES), 0
         for texts in tx.slices(batches, "text"):
             w = tx.words(texts, lower=True)
-            starts, _ = _blocks(w.offsets)
-            starts = starts[::2]
+            starts = _blocks(w.offsets)[0][::8]
             if not len(starts):
                 continue
             own = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(w.hashes))))
@@ -91,7 +99,7 @@ def latent_space(documents: DataFrame, text_column: str = "text", seed: int = 3)
         .sort_values("feature")
     )
     if summed.empty:
-        return np.zeros((FEATURES, DIRECTIONS), np.float32)
+        return LatentSpace(np.ones(FEATURES), np.zeros((FEATURES, DIRECTIONS), np.float32))
     rarity = np.log((1 + summed["passages"].to_numpy()) / (1 + summed["seen"].to_numpy())) + 0.1
     # Scaling words by rarity on both sides of the product turns counts into TF-IDF, for a
     # test matrix that is scaled the other way.
@@ -104,7 +112,7 @@ def latent_space(documents: DataFrame, text_column: str = "text", seed: int = 3)
     values = np.maximum(values, 1e-9 * values.max())
     left, sizes, _ = np.linalg.svd(product @ (vectors / np.sqrt(values)), full_matrices=False)
     sizes = np.maximum(sizes, 1e-3 * sizes.max())
-    return (rarity[:, None] * left / sizes).astype(np.float32)
+    return LatentSpace(rarity, (rarity[:, None] * left / sizes).astype(np.float32))
 
 
 def _common_order(words: list[int], places: dict[int, int], size: int) -> int:
@@ -122,7 +130,7 @@ def _common_order(words: list[int], places: dict[int, int], size: int) -> int:
 class _Items:
     """Benchmark items made ready to be looked for."""
 
-    def __init__(self, rows: list[tuple[int, str, str | None]], space: np.ndarray):
+    def __init__(self, rows: list[tuple[int, str, str | None]], space: LatentSpace):
         self.space = space
         self.ids, self.sizes, self.places, self.answers = [], [], [], []
         vectors, owners = [], []
@@ -135,13 +143,19 @@ class _Items:
                 places[word] |= 1 << i
             said = _word_hashes(answer) if answer else own[-LEAST_WORDS:]
             for start in range(0, max(len(own) - 2 * BLOCK, 0) + BLOCK // 2, BLOCK // 2):
-                vectors.append(space[_features(own[start : start + 2 * BLOCK])].sum(axis=0))
+                vectors.append(space.weights[_features(own[start : start + 2 * BLOCK])].sum(axis=0))
                 owners.append(len(self.ids))
             self.ids.append(item_id)
             self.sizes.append(len(own))
             self.places.append(dict(places))
             self.answers.append(said.tolist())
         self.owners = np.array(owners, dtype=np.int64)
+        self.known = np.unique(np.array([w for p in self.places for w in p], dtype=np.uint64))
+        self.holds = np.zeros((len(self.ids), len(self.known) + 1), dtype=np.float32)
+        for item, places in enumerate(self.places):
+            self.holds[item, np.searchsorted(self.known, np.array(list(places), dtype=np.uint64))] = 1
+        rarity = space.rarity[_features(self.known)]
+        self.weights = self.holds[:, :-1] @ rarity.astype(np.float32)
         self.vectors = _unit(np.array(vectors, np.float32).reshape(-1, DIRECTIONS))
 
 
@@ -154,17 +168,32 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.sqrt((x * x).sum(axis=1, keepdims=True)), 1e-12)
 
 
+def _share_words(
+    w: tx.Words, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray, items: _Items
+) -> np.ndarray:
+    """Whether half of the rarer of passage and item, by weight of words, lies in both."""
+    known = np.minimum(np.searchsorted(items.known, w.hashes), len(items.known) - 1)
+    known[items.known[known] != w.hashes] = len(items.known)
+    rarity = items.space.rarity[_features(w.hashes)].astype(np.float32)
+    place = starts[:, None] + np.arange(2 * BLOCK)
+    weight = np.where(place < ends[:, None], np.take(rarity, place, mode="clip"), 0)
+    both = (items.holds[owners[:, None], np.take(known, place, mode="clip")] * weight).sum(axis=1)
+    return both >= 0.5 * np.minimum(weight.sum(axis=1), items.weights[owners])
+
+
 def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: float) -> list[list[dict]]:
     found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
     w = tx.words(texts, lower=True)
     starts, rows = _blocks(w.offsets)
     if len(starts) and items.ids:
-        blocks = np.add.reduceat(items.space[_features(w.hashes)], starts, axis=0)
+        blocks = np.add.reduceat(items.space.weights[_features(w.hashes)], starts, axis=0)
         passages = blocks.copy()
         joined = np.flatnonzero(rows[1:] == rows[:-1])
         passages[joined] += blocks[joined + 1]
         near = _unit(passages) @ items.vectors.T
-        for p, v in zip(*np.nonzero(near >= cosine), strict=True):
+        at, vector = np.nonzero(near >= cosine)
+        likely = _share_words(w, starts[at], w.offsets[rows[at] + 1], items.owners[vector], items)
+        for p, v in zip(at[likely], vector[likely], strict=True):
             item, row = int(items.owners[v]), int(rows[p])
             best = found[row].get(item)
             if best and best["share"] == 1:
@@ -173,12 +202,12 @@ def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: fl
             low = max(int(starts[p]) - size, int(w.offsets[row]))
             high = min(int(starts[p]) + 2 * BLOCK + size, int(w.offsets[row + 1]))
             words = w.hashes[low:high].tolist()
-            if sum(map(items.places[item].__contains__, words)) < many * size:
-                continue
             share = _common_order(words, items.places[item], size) / size
+            if share < many:
+                continue
             said = items.answers[item]
             answered = any(words[i : i + len(said)] == said for i in range(len(words) - len(said) + 1))
-            if share >= most or (share >= many and answered):
+            if share >= most or answered:
                 if not best or share > best["share"]:
                     found[row][item] = {
                         "item_id": items.ids[item],
@@ -192,8 +221,8 @@ def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: fl
 def find_items(
     text: Column,
     items: DataFrame,
-    space: np.ndarray,
-    cosine: float = 0.4,
+    space: LatentSpace,
+    cosine: float = 0.35,
     most: float = 0.8,
     many: float = 0.65,
 ) -> Column:
