@@ -8,7 +8,7 @@ document alone, not on partitions or reruns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Distinct uniform values.
@@ -48,10 +48,10 @@ def repetition_rates(documents: DataFrame, source_column: str, weights: DataFram
         given = weights.groupBy(F.col("source").alias("given")).agg(F.sum("weight").alias("weight"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("given")), "left").drop("given")
         sizes = sizes.withColumn("weight", F.greatest(F.coalesce("weight", F.lit(0)), F.lit(0)).cast("double"))
-    total = sizes.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    share = F.try_divide(F.col("weight"), F.col("all_weight"))
-    rate = F.coalesce(share * F.col("all_size") / F.col("size"), F.lit(0.0))
-    return sizes.join(total).select("source", rate.alias("rate"))
+    every = Window.partitionBy(F.lit(0))  # one row for each source
+    share = F.try_divide(F.col("weight"), F.sum("weight").over(every))
+    rate = F.coalesce(share * F.sum("size").over(every) / F.col("size"), F.lit(0.0))
+    return sizes.select("source", rate.alias("rate"))
 
 
 def mix_sources(
