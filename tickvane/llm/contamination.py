@@ -10,12 +10,14 @@ fewer of them but also the item's answer, as a paraphrase does.
 
 from __future__ import annotations
 
+import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,17 @@ LEAST_WORDS = 5
 FOUND = "array<struct<item_id: long, cosine: double, share: double, answered: boolean>>"
 
 
+_PUNCTUATION = np.array([chr(c) in string.punctuation for c in range(256)])
+
+
+def _plain_slices(columns: Iterable[pa.Array]) -> Iterator[tx.Texts]:
+    """Slices of texts in lower case with punctuation as spaces, since copies often differ there."""
+    batches = (pa.RecordBatch.from_arrays([pc.utf8_lower(c.cast(pa.string()))], ["text"]) for c in columns)
+    for texts in tx.slices(batches, "text"):
+        texts.data = np.where(_PUNCTUATION[texts.data], np.uint8(32), texts.data)
+        yield texts
+
+
 def _features(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64) % FEATURES
 
@@ -64,8 +77,8 @@ def latent_space(documents: DataFrame, text_column: str = "text", seed: int = 3)
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((FEATURES, DIRECTIONS))
         seen, passages = np.zeros(FEATURES), 0
-        for texts in tx.slices(batches, "text"):
-            w = tx.words(texts, lower=True)
+        for texts in _plain_slices(b.column("text") for b in batches):
+            w = tx.words(texts)
             starts = _blocks(w.offsets)[0][::8]
             if not len(starts):
                 continue
@@ -160,8 +173,7 @@ class _Items:
 
 
 def _word_hashes(text: str) -> np.ndarray:
-    batch = pa.RecordBatch.from_arrays([pa.array([text])], ["text"])
-    return tx.words(next(tx.slices(iter([batch]), "text")), lower=True).hashes
+    return tx.words(next(_plain_slices([pa.array([text])]))).hashes
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -183,7 +195,7 @@ def _share_words(
 
 def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: float) -> list[list[dict]]:
     found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-    w = tx.words(texts, lower=True)
+    w = tx.words(texts)
     starts, rows = _blocks(w.offsets)
     if len(starts) and items.ids:
         blocks = np.add.reduceat(items.space.weights[_features(w.hashes)], starts, axis=0)
@@ -250,7 +262,7 @@ def _finder(items: _Items, cosine: float, most: float, many: float):
     @F.arrow_udf(FOUND)
     def find(column: pa.Array) -> pa.Array:
         out: list[list[dict]] = []
-        for texts in tx.slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text"):
+        for texts in _plain_slices([column]):
             out += _search(texts, items, cosine, most, many)
         return pa.array(out, pa.list_(pa.struct(kind)))
 
