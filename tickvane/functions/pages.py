@@ -66,15 +66,21 @@ def element_text(e, i: int) -> Column:
     return F.try_variant_get(_col(e), f"$[{i}]", "string")
 
 
+def _number_text(e, i: int) -> Column:
+    """Element ``i`` as text if it reads as a decimal number, so not ``true``, ``NaN`` or ``10d``."""
+    text = element_text(e, i)
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text)
+
+
 def element_double(e, i: int) -> Column:
-    """Element ``i`` as a double; null when absent, empty or not a number."""
-    return F.try_variant_get(_col(e), f"$[{i}]", "double")
+    """Element ``i`` as a double; null when absent, empty or not a decimal number."""
+    return _number_text(e, i).try_cast("double")
 
 
 def element_epoch_ts(e, i: int = 2) -> Column:
     """Element ``i``, fractional epoch seconds as a number or text, as a timestamp
     rounded to the microsecond."""
-    secs = F.try_variant_get(_col(e), f"$[{i}]", "decimal(38,6)")
+    secs = _number_text(e, i).try_cast("decimal(38,6)")
     return F.timestamp_micros((secs * F.lit(1_000_000)).try_cast("bigint"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 
 
 def ema(y: np.ndarray, n: int, wilder: bool = False) -> np.ndarray:
@@ -20,26 +21,12 @@ def ema(y: np.ndarray, n: int, wilder: bool = False) -> np.ndarray:
     ``1/n``). A null input gives a null output and leaves the average as it
     was.
     """
-    a = 1.0 / n if wilder else 2.0 / (n + 1.0)
     out = np.full(len(y), np.nan)
-    seen = 0
-    total = 0.0
-    e = math.nan
-    seeded = False
-    vals = y.tolist()
-    for i, v in enumerate(vals):
-        if v is None or v != v:
-            continue
-        if seeded:
-            e = e + a * (v - e)
-            out[i] = e
-        else:
-            seen += 1
-            total += v
-            if seen == n:
-                e = total / n
-                seeded = True
-                out[i] = e
+    given = np.flatnonzero(~np.isnan(y))
+    if len(given) >= n:
+        seeded = np.append(y[given[:n]].mean(), y[given[n:]])
+        alpha = 1.0 / n if wilder else 2.0 / (n + 1.0)
+        out[given[n - 1 :]] = pd.Series(seeded).ewm(alpha=alpha, adjust=False).mean()
     return out
 
 

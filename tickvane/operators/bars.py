@@ -27,18 +27,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def order_key(order: Sequence[str], long_tiebreak: bool = True) -> Column:
+def order_key(order: Sequence[str], long_tiebreak: bool = True, width_seconds: int | None = None) -> Column:
     """A sortable key for "first" and "last" trade of a bar.
 
     For the usual order ``(time, long sequence)`` the key is one
     ``decimal(38,0)``, ``micros * 10^20 + (seq + 2^63)``, which orders exactly
-    like the pair and, unlike a struct, lets Spark use a hash aggregate.
+    like the pair and, unlike a struct, lets Spark use a hash aggregate. With
+    ``width_seconds`` the time is the offset inside the bar's window, so the
+    key fits whatever the date.
     Any other order falls back to a struct key.
     """
     if long_tiebreak and len(order) == 2:
         ts, seq = order
+        micros = f"unix_micros(`{ts}`)"
+        if width_seconds is not None:
+            micros = f"pmod({micros}, {int(width_seconds) * 1_000_000}L)"
         return F.expr(
-            f"CAST(CAST(unix_micros(`{ts}`) AS DECIMAL(38,0)) * 100000000000000000000BD"
+            f"CAST(CAST({micros} AS DECIMAL(38,0)) * 100000000000000000000BD"
             f" + (CAST(`{seq}` AS DECIMAL(38,0)) + 9223372036854775808BD) AS DECIMAL(38,0))"
         )
     return F.struct(*[F.col(c) for c in order])
@@ -80,7 +85,7 @@ def ohlcv(
     t = trades.where(F.col(ts).isNotNull() & F.col(price).isNotNull())
     if len(order) == 3 and _long_tiebreak(trades, (order[0], order[2])):
         return _ohlcv_by_part(t, keys, width_seconds, order, price, amount)
-    key = order_key(order, _long_tiebreak(trades, order))
+    key = order_key(order, _long_tiebreak(trades, order), width_seconds)
     return (
         t.groupBy(*keys, bucket_start(ts, width_seconds).alias("bar_ts"))
         .agg(*_bar_aggs(F.col(price), F.col(amount), key, raw_volume=False))
@@ -96,7 +101,7 @@ def _ohlcv_by_part(t: DataFrame, keys, width_seconds: int, order, price: str, am
     sequence).
     """
     ts, part, seq = order
-    k = order_key((ts, seq))
+    k = order_key((ts, seq), width_seconds=width_seconds)
     partial = t.groupBy(*keys, bucket_start(ts, width_seconds).alias("bar_ts"), part).agg(
         F.min_by(price, k).alias("_open"),
         F.min(k).alias("_first"),
@@ -151,9 +156,10 @@ def ohlcv_widths(
     """
     widths = sorted(int(w) for w in widths)
     t = trades.where(F.col(ts).isNotNull() & F.col(price).isNotNull())
-    okey = order_key(order, _long_tiebreak(trades, order))
     finest = widths[0]
-    if not _nests(widths) or 86400 % finest != 0:
+    okey = order_key(order, _long_tiebreak(trades, order), finest)
+    day = max(86400, widths[-1])
+    if not _nests(widths) or any(day % w for w in widths):
         parts = [
             ohlcv(t, keys, w, ts, order, price, amount).withColumn("width_s", F.lit(w).cast("bigint"))
             for w in widths
@@ -163,7 +169,6 @@ def ohlcv_widths(
             out = out.unionByName(p)
         return out.select("width_s", *keys, "bar_ts", *BAR_COLUMNS)
 
-    day = 86400 if widths[-1] <= 86400 else widths[-1]
     fine = (
         t.groupBy(*keys, bucket_start(ts, finest).alias("bar_ts"))
         .agg(*_bar_aggs(F.col(price), F.col(amount), okey, raw_volume=True))

@@ -20,9 +20,6 @@ from pyspark.sql import types as T
 
 from tickvane.operators.series import tail
 
-#: Largest lag any series of the default 366 points can need: floor(10 * log10(366)).
-MAX_LAG = 25
-
 
 def newest_values(bars: DataFrame, n: int = 366, key: str = "market", value: str = "open") -> DataFrame:
     """``(market, t, bar_ts, x)``: the newest ``n`` values, numbered 1.. in ascending time."""
@@ -36,12 +33,16 @@ def max_lag(n) -> F.Column:
     return F.least(F.floor(F.lit(10.0) * F.log10(n)), n - 1).cast("int")
 
 
-def acf(values: DataFrame, key: str = "market", lags: int = MAX_LAG) -> DataFrame:
+def acf(values: DataFrame, key: str = "market", lags: int | None = None) -> DataFrame:
     """Autocorrelation by lag k = 0..L with one overall mean, and the 95% band.
 
     ``r_k = sum_{t>k} (x_t - m)(x_{t-k} - m) / sum (x_t - m)^2``; lag columns
-    and one grouped sum, all native. ``lags`` caps L for longer series.
+    and one grouped sum, all native. L follows each series' length
+    (:func:`max_lag`); the longest series is looked up first to know how many
+    lag columns there are. ``lags`` asks for fewer.
     """
+    longest = values.groupBy(key).count().agg(max_lag(F.max("count"))).first()[0] or 0
+    lags = max(longest, 0) if lags is None else min(lags, max(longest, 0))
     w = Window.partitionBy(key).orderBy("t")
     all_rows = Window.partitionBy(key)
     d = values.withColumn("_d", F.col("x") - F.avg("x").over(all_rows))

@@ -86,23 +86,39 @@ def last_days(bars: DataFrame, days: int = 30, key: str = "market") -> DataFrame
     return bars.withColumn("_day_rank", F.dense_rank().over(w)).where(F.col("_day_rank") <= days).drop("_day_rank")
 
 
-def _compute(pdf: pd.DataFrame, which: Sequence[str], params: dict) -> pd.DataFrame:
+#: Parameters of the recursive indicators and their usual values.
+RECURSIVE_DEFAULTS = {
+    "ema": {"n": 10, "wilder": False},
+    "macd": {"fast": 12, "slow": 26, "signal": 9, "percent": True},
+    "rsi": {"n": 14},
+    "smi": {"n": 13, "slow": 25, "fast": 2, "signal": 9},
+    "zigzag": {"change": 5.0},
+}
+
+
+def _columns(name: str, params: dict) -> list[str]:
+    """Columns an indicator adds; EMA and RSI carry their length in the name."""
+    return {"ema": [f"ema{params.get('n')}"], "rsi": [f"rsi{params.get('n')}"]}.get(name, RECURSIVE_COLUMNS[name])
+
+
+def _compute(pdf: pd.DataFrame, settings: dict[str, dict]) -> pd.DataFrame:
     pdf = pdf.sort_values("bar_ts", kind="mergesort").reset_index(drop=True)
     close = pdf["close"].to_numpy(dtype=float)
-    if "ema" in which:
-        pdf["ema10"] = K.ema(close, params.get("ema_n", 10))
-    if "macd" in which:
-        line, sig, hist = K.macd(close, 12, 26, 9, percent=True)
-        pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, sig, hist
-    if "rsi" in which:
-        pdf["rsi14"] = K.rsi(close, 14)
-    if "smi" in which:
-        line, sig = K.smi(pdf["high"].to_numpy(dtype=float), pdf["low"].to_numpy(dtype=float), close)
-        pdf["smi"], pdf["smi_signal"] = line, sig
-    if "zigzag" in which:
-        high = pdf["high"].to_numpy(dtype=float)
-        low = pdf["low"].to_numpy(dtype=float)
-        pdf["zigzag"] = K.zigzag_line(len(pdf), K.zigzag_pivots(high, low, params.get("change", 5.0)))
+    for name, params in settings.items():
+        if name in ("smi", "zigzag"):
+            high, low = pdf["high"].to_numpy(dtype=float), pdf["low"].to_numpy(dtype=float)
+        if name == "ema":
+            values = [K.ema(close, **params)]
+        elif name == "macd":
+            values = K.macd(close, **params)
+        elif name == "rsi":
+            values = [K.rsi(close, **params)]
+        elif name == "smi":
+            values = K.smi(high, low, close, **params)
+        else:
+            values = [K.zigzag_line(len(pdf), K.zigzag_pivots(high, low, **params))]
+        for column, value in zip(_columns(name, params), values, strict=True):
+            pdf[column] = value
     return pdf
 
 
@@ -115,15 +131,25 @@ def recursive_indicators(
     9-bar signal and histogram; ``rsi`` Wilder's ``rsi14``; ``smi`` the
     stochastic momentum index (13, 25, 2) and its 9-bar signal; ``zigzag``
     the line through 5% swing pivots. Every other column passes through.
+
+    Parameters (:data:`RECURSIVE_DEFAULTS`) are given by indicator, as in
+    ``rsi={"n": 3}``, or directly when only one indicator is asked for, as in
+    ``n=3``. Unknown ones raise an error.
     """
     which = list(which)
-    added = [c for w in which for c in RECURSIVE_COLUMNS[w]]
+    if len(which) == 1 and which[0] not in params:
+        params = {which[0]: params}
+    settings = {w: RECURSIVE_DEFAULTS[w] | params.get(w, {}) for w in which}
+    unknown = [w for w in params if w not in settings]
+    unknown += [f"{w}.{p}" for w, own in settings.items() for p in own if p not in RECURSIVE_DEFAULTS[w]]
+    if unknown:
+        raise TypeError(f"unknown parameters: {', '.join(unknown)}")
+    added = [c for w in which for c in _columns(w, settings[w])]
     schema = T.StructType(list(bars.schema.fields) + [T.StructField(c, T.DoubleType()) for c in added])
     cols = bars.columns
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = _compute(pdf, which, params)
-        return out[cols + added]
+        return _compute(pdf, settings)[cols + added]
 
     return bars.groupBy(key).applyInPandas(run, schema)
 

@@ -104,6 +104,17 @@ def trade_csv_lines(pages: DataFrame) -> DataFrame:
     return flat.where((P.element_size(e) >= 3) & secs.isNotNull()).select(*CURSOR, "pos", line.alias("line"))
 
 
+def page_links(raw: DataFrame) -> DataFrame:
+    """Each cursor's newest accepted fetch without its trades: ``n_trades`` and ``next_since``.
+
+    Bodies are parsed where they are read; only these few numbers are
+    shuffled. Ties on fetch time go to the greater file name.
+    """
+    accepted, _ = split_pages(parse_pages(raw.select(*CURSOR, "fetched_at", "file_name", "body")))
+    newest = F.max_by(F.struct("n_trades", "next_since"), F.struct("fetched_at", "file_name")).alias("page")
+    return accepted.groupBy(*CURSOR).agg(newest).select(*CURSOR, "page.*")
+
+
 def resume_cursors(pages: DataFrame) -> DataFrame:
     """Per chain: the cursor to request next, whether the newest page is empty,
     and how many cursors have a page."""
@@ -131,7 +142,7 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def chain_walk(pages: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def chain_walk(pages: DataFrame) -> DataFrame:
     """Pages reached by following each chain from cursor 0, with their step.
 
     A page leads on to the page whose cursor is its ``last``, unless it is
@@ -148,9 +159,7 @@ def chain_walk(pages: DataFrame, max_rounds: int | None = None) -> DataFrame:
         .select(*CHAIN, F.col("since").alias("src"), F.col("next_since").alias("dst"))
         .join(nodes.select(*CHAIN, F.col("since").alias("dst")), [*CHAIN, "dst"], "left_semi")
     )
-    if max_rounds is None:
-        longest = nodes.groupBy(*CHAIN).count().agg(F.max("count")).first()[0] or 1
-        max_rounds = max(1, int(longest).bit_length())
+    longest = nodes.groupBy(*CHAIN).count().agg(F.max("count")).first()[0] or 1
     # One table holds both the jump pointers (kind 0: src -> dst after 2^k
     # steps) and the pages reached so far (kind 1: node at step), so each
     # round is a single checkpoint.
@@ -159,7 +168,7 @@ def chain_walk(pages: DataFrame, max_rounds: int | None = None) -> DataFrame:
         *CHAIN, F.lit(1).alias("kind"), F.col("since").alias("a"), F.lit(0).cast("bigint").alias("b")
     )
     state = jumps0.unionByName(start).checkpoint(eager=True)
-    for k in range(max_rounds):
+    for k in range(int(longest).bit_length()):
         jumps = state.where(F.col("kind") == 0)
         reached = state.where(F.col("kind") == 1)
         hop = reached.alias("r").join(

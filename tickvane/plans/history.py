@@ -11,6 +11,7 @@ from tickvane.operators.series import gaps, open_vectors, tail
 from tickvane.session import new_output_dir, read_table, use_utc
 from tickvane.sources.bar_csv import read_plain_bars_csv, write_plain_bars_csv
 from tickvane.sources.writes import write_partitioned
+from tickvane.sources.pages import read_stored
 
 BAR_COLS = ["market", "bar_ts", "open", "high", "low", "close", "volume"]
 
@@ -27,7 +28,7 @@ def bar_history_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = number_bars(history_bars(spark, tables_dir))
     out = new_output_dir(spark, "bar_table")
     write_partitioned(bars, out, ["market"])
-    return spark.read.parquet(out).select(
+    return read_stored(spark, out).select(
         "market", "bar_ts", F.col("row_no").cast("int").alias("row_no"), "open", "high", "low", "close", "volume"
     )
 

@@ -12,6 +12,7 @@ from tickvane.sources.bar_store import merge_delivery, read_bars
 from tickvane.sources.trade_csv import parse_trade_lines, write_trades_csv
 from tickvane.sources.trades import TICK_COLUMNS, as_trades, between_seconds, dedup_trades, json_number, write_trade_table
 from tickvane.sources.trades import trade_counts as count_trades
+from tickvane.sources.pages import read_stored
 
 #: The time slice of the slice jobs: 2025-02-01 00:00:00 to 2025-02-07 23:59:59 UTC, inclusive.
 SLICE_LO = 1738368000
@@ -53,7 +54,7 @@ def trade_ticks_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed with repeated deliveries merged, stored partitioned by symbol."""
     out = new_output_dir(spark, "trade_table")
     write_trade_table(dedup_trades(_ticks(spark, tables_dir)), out)
-    return spark.read.parquet(out).select(*TICK_COLUMNS)
+    return read_stored(spark, out).select(*TICK_COLUMNS)
 
 
 def trades_between_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def trade_slice_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         "trade_id", "venue", "symbol", F.unix_seconds("ts").alias("timestamp"), "price", "amount"
     )
     sl.write.parquet(f"{out}/slice")
-    stored = spark.read.parquet(f"{out}/slice")
+    stored = read_stored(spark, f"{out}/slice")
     write_trades_csv(stored, f"{out}/csv", mode="overwrite")
     return stored
 

@@ -68,7 +68,10 @@ def walk_chain(
     while True:
         ok, n, last = False, 0, None
         for attempt in range(1, attempts + 1):
-            body = fetch(venue, symbol, cursor)
+            try:
+                body = fetch(venue, symbol, cursor)
+            except Exception as failure:  # a timeout or refused connection costs one attempt
+                body = json.dumps({"error": [f"{type(failure).__name__}: {failure}"]})
             yield {
                 "venue": venue,
                 "symbol": symbol,
@@ -113,15 +116,15 @@ def backfill_pages(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for r in pdf.itertuples(index=False):
                 until = int(r.until) if has_until and pd.notna(r.until) else None
-                rows.extend(
-                    walk_chain(r.venue, r.symbol, int(r.since), fetch, until, attempts, backoff_s, delay_s, max_pages)
-                )
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+                walk = walk_chain(r.venue, r.symbol, int(r.since), fetch, until, attempts, backoff_s, delay_s, max_pages)
+                for page in walk:
+                    yield pd.DataFrame([page], columns=[f.name for f in FETCH_SCHEMA.fields])
 
     cols = ["venue", "symbol", "since"] + (["until"] if has_until else [])
     reqs = requests.select(*cols)
-    reqs = reqs.repartition(partitions, "venue", "symbol") if partitions else reqs.repartition("venue", "symbol")
+    # An explicit number, or adaptive execution would merge the small table into one task.
+    partitions = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reqs = reqs.repartition(partitions, "venue", "symbol")
     return reqs.mapInPandas(run, FETCH_SCHEMA)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickvane.functions.time import bucket_start
 from tickvane.operators.bars import ohlcv
-from tickvane.sources.pages import read_if_exists
+from tickvane.sources.pages import read_if_exists, read_stored
 from tickvane.sources.trades import dedup_trades
 from tickvane.sources.writes import write_partitioned
 
@@ -51,20 +51,23 @@ def merge_delivery(spark: SparkSession, trades: DataFrame, trade_path: str, bar_
     count = new.count()
     if count == 0:
         return 0
-    write_partitioned(new, trade_path, ["bar_date"], mode="append", sort_by=["venue", "symbol", "ts"])
     touched = new.select(*KEYS, "bar_ts", "bar_date").distinct()
-    all_trades = spark.read.parquet(trade_path)
-    hours = all_trades.join(touched, [*KEYS, "bar_ts", "bar_date"], "left_semi")
+    hours = new
+    if stored is not None:
+        hours = hours.unionByName(stored.join(touched, [*KEYS, "bar_ts", "bar_date"], "left_semi").select(new.columns))
     bars = ohlcv(hours, keys=KEYS, width_seconds=3600)
     stamp = int(time.time() * 1_000_000) if merge_id is None else int(merge_id)
     versions = bars.withColumn("bar_date", F.to_date("bar_ts")).withColumn("merge_id", F.lit(stamp).cast("bigint"))
+    # Bars go first: after a failure between the two writes, a rerun still
+    # finds the trades new and writes the same bars again.
     write_partitioned(versions, bar_path, ["bar_date"], mode="append")
+    write_partitioned(new, trade_path, ["bar_date"], mode="append", sort_by=["venue", "symbol", "ts"])
     return count
 
 
 def read_bars(spark: SparkSession, bar_path: str) -> DataFrame:
     """The bar table as readers see it: the newest version of every bar."""
-    df = spark.read.parquet(bar_path)
+    df = read_stored(spark, bar_path)
     w = Window.partitionBy(*KEYS, "bar_ts").orderBy(F.col("merge_id").desc())
     return (
         df.withColumn("_rank", F.row_number().over(w))

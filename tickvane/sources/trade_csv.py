@@ -15,13 +15,14 @@ from tickvane.sources.writes import range_sorted
 #: A trade line: integer epoch seconds, then two fields that are empty or a
 #: decimal number.
 _DEC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-LINE_PATTERN = rf"^(-?[0-9]+),({_DEC})?,({_DEC})?$"
+LINE_PATTERN = rf"^(-?[0-9]+),({_DEC})?,({_DEC})?\z"
 
 #: A trade file name: ``<venue>-<pair>-trades-<nnn>.csv``; the venue may hold
 #: hyphens, the pair not.
 FILE_PATTERN = r"^(?:.*/)?(.*)-([^-]*)-trades-([0-9]+)\.csv$"
 
-_MAX_SECONDS = 9_000_000_000_000  # keeps seconds * 10^6 inside a long
+#: Later times have no timestamp: their microseconds do not fit a long.
+_MAX_SECONDS = 9_000_000_000_000
 
 #: The fixed schema of a trade line.
 LINE_SCHEMA = "timestamp BIGINT, price DOUBLE, amount DOUBLE"
@@ -65,7 +66,7 @@ def parse_trade_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame,
     stray headers, bad numbers, fractional times and wrong field counts go
     to ``rejected`` with a reason. Repeated lines are kept, each as a row.
     """
-    text = F.regexp_replace(F.col(line), "\r$", "")
+    text = F.regexp_replace(F.col(line), r"\r\z", "")
     df = lines.withColumn("_text", text).withColumn("_row", F.from_csv(F.col("_text"), LINE_SCHEMA))
     m = F.col("_text").rlike(LINE_PATTERN)
     secs = F.col("_row.timestamp")
@@ -76,6 +77,7 @@ def parse_trade_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame,
         F.when(F.col("_text") == "", F.lit("empty"))
         .when(fields != 3, F.lit("field count"))
         .when(~F.split(F.col("_text"), ",")[0].rlike(r"^-?[0-9]+$"), F.lit("time not an integer"))
+        .when(m, F.lit("time out of range"))
         .otherwise(F.lit("not a number"))
     )
 

@@ -1,10 +1,9 @@
 """Incremental ingest of page fetches as they land.
 
-Each micro-batch parses its fetches, drops whole-row repeats within the
-watermark, and appends the trades of every accepted fetch (empty pages as a
-marker row) to a Parquet file sink partitioned by symbol. The sink's commit
-log and the checkpoint make each fetch land exactly once across stops and
-restarts; readers take each cursor's newest fetch, so a newer fetch replaces
+Each micro-batch parses its fetches and appends the trades of every accepted
+fetch (empty pages as a marker row) to the page trade store. The store's
+manifest tells which fetches it holds, so a fetch lands once however late it
+comes, however often, and across stops and restarts; readers take each cursor's newest fetch, so a newer fetch replaces
 the trades of an older one.
 """
 
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tickvane.functions.pages import page_name_parts
 
-from tickvane.operators.pages import pages_to_trades, parse_pages, split_pages
+from tickvane.operators.pages import CURSOR, pages_to_trades, parse_pages, split_pages
+from tickvane.sources.pages import append_page_trades
 from tickvane.streaming import stream_settings
 
 TRADE_COLS = ["venue", "symbol", "since", "pos", "ts", "price", "amount", "side", "order_type", "fetched_at"]
@@ -46,15 +46,13 @@ def stream_page_files(spark: SparkSession, path: str, files_per_trigger: int = 1
     )
 
 
-def stream_page_trades(fetches: DataFrame, repeat_window: str = "1 day") -> DataFrame:
-    """Trades of the accepted fetches in a stream of raw page fetches.
+def stream_page_trades(fetches: DataFrame) -> DataFrame:
+    """Trades of the accepted fetches in a stream of raw page fetches, however late they come.
 
-    Whole-row repeats of a fetch are removed while they are within
-    ``repeat_window`` of the newest fetch time seen; the state is one small
-    row per fetch.
+    A fetch that lands twice gives its trades twice; :func:`run_page_stream`
+    and ``read_page_trades`` count them once.
     """
-    unique = fetches.withWatermark("fetched_at", repeat_window).dropDuplicatesWithinWatermark(["file_name", "fetched_at"])
-    accepted, _ = split_pages(parse_pages(unique))
+    accepted, _ = split_pages(parse_pages(fetches))
     return pages_to_trades(accepted, keep_empty=True).select(*TRADE_COLS)
 
 
@@ -73,15 +71,17 @@ def run_page_stream(
     Progress lives in ``checkpoint``: a later run continues with the files
     that arrived since.
     """
+
+    def append(trades: DataFrame, batch: int) -> None:
+        append_page_trades(trades.dropDuplicates([*CURSOR, "fetched_at", "pos"]), out)
+
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
     with stream_settings(spark, state_partitions, rocksdb):
         query = (
             stream_page_trades(stream)
-            .writeStream.format("parquet")
-            .partitionBy("symbol")
+            .writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint)
-            .outputMode("append")
             .trigger(availableNow=True)
-            .start(out)
+            .start()
         )
     query.awaitTermination()
