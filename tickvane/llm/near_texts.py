@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.llm import text as tx
@@ -24,12 +24,12 @@ from tickvane.llm.blocks import compare_in_buckets
 from tickvane.llm.components import components
 from tickvane.llm.storage import stored
 
-#: Band hashes in each of the two collections; their product is the number of tables.
+#: Band hashes in each of the two collections; their product, the number of tables, is 128 at most.
 COLLECTION = 10
 #: MinHash values in a band hash. A key holds twice as many.
 BAND = 2
 #: A pair is ruled out unverified if its estimated similarity is below the threshold by more.
-SLACK = 0.12
+SLACK = 0.09
 
 
 def _shingles(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,12 +117,33 @@ def _set_maker(size: int):
     return run
 
 
+def _table_keys(first: Column, second: Column) -> Column:
+    """A key for each pair of band hashes; its last seven bits hold the number of the table."""
+
+    def key(x: Column, i: Column, y: Column, j: Column) -> Column:
+        table = (i * COLLECTION + j).cast("long")
+        return F.xxhash64(x, y).bitwiseAND(F.lit(-128)).bitwiseOR(table)
+
+    return F.flatten(F.transform(first, lambda x, i: F.transform(second, lambda y, j: key(x, i, y, j))))
+
+
+def _first_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of the first table in which the texts of each pair of rows meet."""
+    same = a == b
+    return same[:, :COLLECTION].argmax(axis=1) * COLLECTION + same[:, COLLECTION:].argmax(axis=1)
+
+
 def _likely_pairs(least: float):
-    """Pairs of different components whose sketches are alike enough to be verified."""
+    """Pairs of different components whose sketches are alike enough to be verified.
+
+    A pair is told only by the first table in which its texts meet.
+    """
 
     def compare(left: pa.Table, right: pa.Table | None) -> pa.Table | None:
         sides = [left, left if right is None else right]
         sketches = [np.frombuffer(b"".join(s["sketch"].to_pylist()), np.uint8).reshape(-1, 256) for s in sides]
+        bands = [np.array(s["bands"].to_pylist(), dtype=np.int64) for s in sides]
+        table = left["bucket"][0].as_py() & 127
         ids = [s["member"].to_numpy() for s in sides]
         groups = [s["component"].to_numpy() for s in sides]
         a, b = [], []
@@ -130,6 +151,7 @@ def _likely_pairs(least: float):
             at = i + 1 if right is None else 0
             apart = at + np.flatnonzero(groups[1][at:] != groups[0][i])
             near = apart[_similarity(sketches[0][i], sketches[1][apart]) >= least]
+            near = near[_first_common(bands[0][i : i + 1], bands[1][near]) == table]
             a.append(np.full(len(near), ids[0][i]))
             b.append(ids[1][near])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -181,12 +203,7 @@ def near_texts(
     )
     classes = stored(classes.select(*marks, "own.*").withColumnRenamed("id", "member"), "text-classes")
 
-    keys = classes.select(
-        "member",
-        F.explode(
-            F.flatten(F.transform("first", lambda x: F.transform("second", lambda y: F.xxhash64(x, y))))
-        ).alias("bucket"),
-    )
+    keys = classes.select("member", F.explode(_table_keys(F.col("first"), F.col("second"))).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("member").alias("b"), F.max("member").alias("last"))
     met = stored(keys.join(shared.where("b < last").drop("last"), "bucket"), "text-buckets")
     wanted = met.select(F.col("member").alias("id")).distinct()
@@ -208,7 +225,7 @@ def near_texts(
     apart = apart.where("low < high").select("bucket")
     rest = compare_in_buckets(
         placed.join(apart, "bucket", "left_semi").select("bucket", "member", "component"),
-        classes.select("member", "sketch"),
+        classes.select("member", "sketch", F.concat("first", "second").alias("bands")),
         _likely_pairs(percent / 100 - SLACK),
         "a long, b long",
     )
