@@ -23,6 +23,12 @@ def test_hourly_ohlcv_matches_sql(spark, scale):
     assert (got["high"] >= got[["open", "close"]].max(axis=1)).all()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_vwap_hourly_matches_sql(spark, scale):
+    got = plans.vwap_hourly(spark, tables_dir(scale)).toPandas()
+    assert_same(got, duck(scale).sql(plans.VWAP_HOURLY_SQL).df(), KEY, rel=1e-9)
+
+
 def test_ohlcv_intervals_matches_sql(spark):
     got = plans.ohlcv_intervals(spark, tables_dir("odd")).toPandas()
     want = duck("odd").sql(plans.OHLCV_INTERVALS_SQL).df()

@@ -72,6 +72,7 @@ def ohlcv(
     order: Sequence[str] = ("ts", "trade_id"),
     price: str = "price",
     amount: str = "amount",
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """Bars per ``keys`` and window of ``width_seconds``.
 
@@ -80,7 +81,8 @@ def ohlcv(
     on row order or partitioning. Trades with a null time or price are
     ignored. Volume is the sum of the non-null amounts, rounded half away from
     zero to 6 places; it is null when every amount is null. Empty windows give
-    no row.
+    no row. ``more`` adds aggregates over the same trades to each bar; it
+    needs an order of two columns.
     """
     t = trades.where(F.col(ts).isNotNull() & F.col(price).isNotNull())
     if len(order) == 3 and _long_tiebreak(trades, (order[0], order[2])):
@@ -88,7 +90,7 @@ def ohlcv(
     key = order_key(order, _long_tiebreak(trades, order), width_seconds)
     return (
         t.groupBy(*keys, bucket_start(ts, width_seconds).alias("bar_ts"))
-        .agg(*_bar_aggs(F.col(price), F.col(amount), key, raw_volume=False))
+        .agg(*_bar_aggs(F.col(price), F.col(amount), key, raw_volume=False), *more)
     )
 
 

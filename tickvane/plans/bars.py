@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvane.operators.bars import STANDARD_WIDTHS, ohlcv, ohlcv_widths
 from tickvane.session import read_table, use_utc
@@ -23,6 +24,13 @@ def hourly_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ohlcv(feed_trades(spark, tables_dir), keys=("venue", "symbol"), width_seconds=3600)
 
 
+def vwap_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly bars with the average price weighted by volume; null where no volume has a price."""
+    use_utc(spark)
+    traded = F.try_divide(F.sum(F.col("price") * F.col("amount")), F.sum("amount"))
+    return ohlcv(feed_trades(spark, tables_dir), width_seconds=3600, more=[traded.alias("vwap")])
+
+
 def ohlcv_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars at 1, 5 and 15 minutes, 1 and 4 hours and 1 day in one table."""
     use_utc(spark)
@@ -47,6 +55,24 @@ FROM t
 GROUP BY ALL
 """
 
+#: Reference SQL (DuckDB) for vwap_hourly: the hourly bars and a weighted mean of their trades.
+VWAP_HOURLY_SQL = """
+WITH t AS (
+  SELECT DISTINCT trade_id, venue, symbol, ts, price, amount
+  FROM trade_ticks WHERE price IS NOT NULL
+)
+SELECT venue, symbol,
+       make_timestamp(epoch_us(ts) - (epoch_us(ts) % 3600000000)) AS bar_ts,
+       first(price ORDER BY ts, trade_id) AS open,
+       max(price) AS high,
+       min(price) AS low,
+       last(price ORDER BY ts, trade_id) AS close,
+       round(sum(amount)::DECIMAL(38, 12), 6)::DOUBLE AS volume,
+       sum(price * amount) / nullif(sum(amount), 0) AS vwap
+FROM t
+GROUP BY ALL
+"""
+
 #: Reference SQL (DuckDB) for ohlcv_intervals: the hourly rules at six widths.
 OHLCV_INTERVALS_SQL = """
 WITH t AS (
