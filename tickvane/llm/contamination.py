@@ -128,14 +128,14 @@ def latent_space(documents: DataFrame, text_column: str = "text", seed: int = 3)
     return LatentSpace(rarity, (rarity[:, None] * left / sizes).astype(np.float32))
 
 
-def _common_order(words: list[int], places: dict[int, int], size: int) -> int:
-    """Length of the longest common subsequence of ``words`` and an item of ``size`` words.
+def _common_order(hits: list[int], size: int) -> int:
+    """Length of the longest common subsequence of a text and an item of ``size`` words.
 
-    ``places`` has a bit for each place of a word in the item.
+    ``hits`` has, for each word of the text that the item holds, a bit for each of its places there.
     """
     free = full = (1 << size) - 1
-    for word in words:
-        hit = free & places.get(word, 0)
+    for hit in hits:
+        hit &= free
         free = ((free + hit) | (free - hit)) & full
     return size - free.bit_count()
 
@@ -164,11 +164,12 @@ class _Items:
             self.answers.append(said.tolist())
         self.owners = np.array(owners, dtype=np.int64)
         self.known = np.unique(np.array([w for p in self.places for w in p], dtype=np.uint64))
+        rarity = space.rarity[_features(self.known)]
         self.holds = np.zeros((len(self.ids), len(self.known) + 1), dtype=np.float32)
         for item, places in enumerate(self.places):
-            self.holds[item, np.searchsorted(self.known, np.array(list(places), dtype=np.uint64))] = 1
-        rarity = space.rarity[_features(self.known)]
-        self.weights = self.holds[:, :-1] @ rarity.astype(np.float32)
+            held = np.searchsorted(self.known, np.array(list(places), dtype=np.uint64))
+            self.holds[item, held] = rarity[held]
+        self.weights = self.holds.sum(axis=1)
         self.vectors = _unit(np.array(vectors, np.float32).reshape(-1, DIRECTIONS))
 
 
@@ -180,17 +181,52 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.sqrt((x * x).sum(axis=1, keepdims=True)), 1e-12)
 
 
-def _share_words(
-    w: tx.Words, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray, items: _Items
-) -> np.ndarray:
-    """Whether half of the rarer of passage and item, by weight of words, lies in both."""
+def _in_blocks(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, empty: int) -> np.ndarray:
+    """One row of BLOCK values for each block, filled up with ``empty`` where its text ends."""
+    place = starts[:, None] + np.arange(BLOCK)
+    return np.where(place < ends[:, None], np.take(values, place, mode="clip"), empty)
+
+
+def _with_next(blocks: np.ndarray, joined: np.ndarray, empty: int) -> np.ndarray:
+    """Each block followed by the next one of its text."""
+    following = np.full_like(blocks, empty)
+    following[joined] = blocks[joined + 1]
+    return np.concatenate([blocks, following], axis=1)
+
+
+def _candidates(
+    w: tx.Words, starts: np.ndarray, rows: np.ndarray, items: _Items, cosine: float
+) -> Iterator[tuple[int, int, float]]:
+    """Passages, by first block, with the items near them and the cosine.
+
+    Half of the rarer of passage and item, by weight of words, must lie in both.
+    """
+    ends = w.offsets[rows + 1]
+    joined = np.flatnonzero(rows[1:] == rows[:-1])
+    features = _in_blocks(_features(w.hashes), starts, ends, FEATURES)
+    weights = np.concatenate([items.space.weights, np.zeros((1, DIRECTIONS), np.float32)])
+    passages = weights[features[:, 0]]
+    for k in range(1, BLOCK):
+        passages += weights[features[:, k]]
+    passages[joined] += passages[joined + 1]
+    near = _unit(passages) @ items.vectors.T
+    at, vector = np.divmod(np.flatnonzero(near >= cosine), near.shape[1])
+    if not len(at):
+        return
+    owner = items.owners[vector]
+    new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])]))
+    closest = np.maximum.reduceat(near[at, vector], new)
+    at, owner = at[new], owner[new]
+
     known = np.minimum(np.searchsorted(items.known, w.hashes), len(items.known) - 1)
     known[items.known[known] != w.hashes] = len(items.known)
-    rarity = items.space.rarity[_features(w.hashes)].astype(np.float32)
-    place = starts[:, None] + np.arange(2 * BLOCK)
-    weight = np.where(place < ends[:, None], np.take(rarity, place, mode="clip"), 0)
-    both = (items.holds[owners[:, None], np.take(known, place, mode="clip")] * weight).sum(axis=1)
-    return both >= 0.5 * np.minimum(weight.sum(axis=1), items.weights[owners])
+    known = _with_next(_in_blocks(known, starts, ends, len(items.known)), joined, len(items.known))
+    rarity = np.append(items.space.rarity, 0).astype(np.float32)
+    whole = rarity[features].sum(axis=1)
+    whole[joined] += whole[joined + 1]
+    both = np.take(items.holds, known[at] + owner[:, None] * items.holds.shape[1]).sum(axis=1)
+    likely = both >= 0.5 * np.minimum(whole[at], items.weights[owner])
+    yield from zip(at[likely].tolist(), owner[likely].tolist(), closest[likely].tolist(), strict=True)
 
 
 def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: float) -> list[list[dict]]:
@@ -198,35 +234,30 @@ def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: fl
     w = tx.words(texts)
     starts, rows = _blocks(w.offsets)
     if len(starts) and items.ids:
-        blocks = np.add.reduceat(items.space.weights[_features(w.hashes)], starts, axis=0)
-        passages = blocks.copy()
-        joined = np.flatnonzero(rows[1:] == rows[:-1])
-        passages[joined] += blocks[joined + 1]
-        near = _unit(passages) @ items.vectors.T
-        at, vector = np.nonzero(near >= cosine)
-        likely = _share_words(w, starts[at], w.offsets[rows[at] + 1], items.owners[vector], items)
-        for p, v in zip(at[likely], vector[likely], strict=True):
-            item, row = int(items.owners[v]), int(rows[p])
+        for p, item, near in _candidates(w, starts, rows, items, cosine):
+            row = int(rows[p])
             best = found[row].get(item)
             if best and best["share"] == 1:
                 continue
-            size = items.sizes[item]
+            size, places = items.sizes[item], items.places[item]
             low = max(int(starts[p]) - size, int(w.offsets[row]))
             high = min(int(starts[p]) + 2 * BLOCK + size, int(w.offsets[row + 1]))
             words = w.hashes[low:high].tolist()
-            share = _common_order(words, items.places[item], size) / size
+            hits = [places[word] for word in words if word in places]
+            if len(hits) < many * size:
+                continue
+            share = _common_order(hits, size) / size
             if share < many:
                 continue
             said = items.answers[item]
             answered = any(words[i : i + len(said)] == said for i in range(len(words) - len(said) + 1))
-            if share >= most or answered:
-                if not best or share > best["share"]:
-                    found[row][item] = {
-                        "item_id": items.ids[item],
-                        "cosine": float(near[p, v]),
-                        "share": share,
-                        "answered": answered,
-                    }
+            if (share >= most or answered) and (not best or share > best["share"]):
+                found[row][item] = {
+                    "item_id": items.ids[item],
+                    "cosine": near,
+                    "share": share,
+                    "answered": answered,
+                }
     return [sorted(f.values(), key=lambda x: x["item_id"]) for f in found]
 
 
