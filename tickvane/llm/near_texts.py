@@ -25,7 +25,7 @@ from tickvane.llm.components import components
 from tickvane.llm.storage import stored
 
 #: Band hashes in each of the two collections; their product, the number of tables, is 128 at most.
-COLLECTION = 10
+COLLECTION = 11
 #: MinHash values in a band hash. A key holds twice as many.
 BAND = 2
 #: A pair is ruled out unverified if its estimated similarity is below the threshold by more.
