@@ -77,7 +77,10 @@ def test_bar_csv_layouts_round_trip(spark, scratch_dir):
                 if f.endswith(".csv"):
                     paths[os.path.join(d, f)] = sym_dir.split("=", 1)[1]
     by_file = read_bars_csv(spark, paths)
-    assert by_file.count() == bars.count()
+    wanted = bars.select("market", "bar_ts", "open", "high", "low", "close", "volume").toPandas()
+    assert_same(by_file.toPandas(), wanted, ["market", "bar_ts"])
+    folders = {os.path.dirname(path) + "/": market for path, market in paths.items()}
+    assert_same(read_bars_csv(spark, folders).toPandas(), wanted, ["market", "bar_ts"])
 
 
 def test_trade_csv_files_read_and_parse(spark, scratch_dir):

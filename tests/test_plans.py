@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -64,3 +65,10 @@ def test_time_slice_reaches_the_scan(spark):
     plan = plan_of(trades.trades_between_inclusive(spark, tables_dir("odd")))
     scan = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert scan and "GreaterThanOrEqual(ts" in scan[0] and "LessThan(ts" in scan[0]
+
+
+@pytest.mark.parametrize("job", [pages.resume_cursors, pages.missing_pages, pages.page_validation])
+def test_page_bodies_are_not_shuffled(spark, job):
+    plan = plan_of(job(spark, tables_dir("odd")))
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert exchanges and not any("body#" in columns for columns in exchanges)

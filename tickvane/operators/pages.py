@@ -23,37 +23,37 @@ def parse_pages(raw: DataFrame) -> DataFrame:
     return parsed.select("*", *[F.col(f"_page.{c}").alias(c) for c in P.PAGE_FIELDS]).drop("_page")
 
 
-def distinct_fetches(raw: DataFrame) -> DataFrame:
-    """Raw fetches with whole-row repeats counted once.
-
-    Repeats share every column, so the cursor may join the key; clustering by
-    cursor lets the later per-cursor steps reuse this one shuffle.
-    """
-    return raw.repartition(*CURSOR).dropDuplicates([*CURSOR, "file_name", "fetched_at"])
-
-
 def split_pages(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``; a null status counts as rejected."""
     ok = F.coalesce(F.col("status") == "ok", F.lit(False))
     return parsed.where(ok), parsed.where(~ok)
 
 
-def latest_pages(raw: DataFrame, keep_body: bool = False, parsed: DataFrame | None = None) -> DataFrame:
-    """Each cursor's newest accepted fetch, parsed.
+def chosen_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows that agree with a row of ``chosen`` in all of its columns; nulls agree with nulls."""
+    wanted = chosen.select(*[F.col(c).alias(f"_{c}") for c in chosen.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in chosen.columns]
+    return rows.join(wanted, same, "left_semi")
+
 
-    One shuffle by cursor; parsing, acceptance and the choice of the newest
-    fetch all happen inside it. Ties on fetch time go to the greater file
-    name, so the choice never depends on row order. Pass ``parsed`` (the
-    output of :func:`parse_pages`) to reuse an earlier parse.
+def newest_fetches(raw: DataFrame) -> DataFrame:
+    """The fetch behind each cursor's page, once: its newest accepted one.
+
+    Bodies are parsed where they are read, and the choice is made on keys and
+    a fingerprint of the body, so only chosen bodies are shuffled. Ties on
+    fetch time go to the greater file name, so the choice never depends on
+    row order.
     """
-    if parsed is None:
-        cols = [*CURSOR, "fetched_at", "file_name", "body"]
-        parsed = parse_pages(raw.repartition(*CURSOR).select(*cols))
-    accepted, _ = split_pages(parsed)
-    w = Window.partitionBy(*CURSOR).orderBy(F.col("fetched_at").desc(), F.col("file_name").desc())
-    newest = accepted.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    rows = raw.select(*CURSOR, "fetched_at", "file_name", "body", F.xxhash64("body").alias("print"))
+    accepted, _ = split_pages(parse_pages(rows))
+    newest = accepted.groupBy(*CURSOR).agg(F.max(F.struct("fetched_at", "file_name", "print")).alias("own"))
+    return chosen_rows(rows, newest.select(*CURSOR, "own.*")).drop("print").dropDuplicates(CURSOR)
+
+
+def latest_pages(raw: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Each cursor's newest accepted fetch, parsed."""
     keep = [*CURSOR, "fetched_at", "file_name", "trades", "n_trades", "next_since"] + (["body"] if keep_body else [])
-    return newest.select(*keep)
+    return parse_pages(newest_fetches(raw)).select(*keep)
 
 
 def flatten_pages(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -204,11 +204,10 @@ def chain_walk(pages: DataFrame) -> DataFrame:
 def page_status(raw: DataFrame) -> DataFrame:
     """Every distinct fetch classified ok, error or corrupt, with its errors,
     trade count and next cursor."""
-    fetches = distinct_fetches(raw)
-    parsed = parse_pages(fetches)
-    return parsed.select(
+    rows = parse_pages(raw.select(*CURSOR, "fetched_at", "file_name", "body"))
+    return rows.select(
         *CURSOR, "fetched_at", "file_name", "status", "errors", F.col("n_trades").alias("trades"), "next_since"
-    )
+    ).dropDuplicates([*CURSOR, "file_name", "fetched_at"])
 
 
 def file_name_parts(raw: DataFrame) -> DataFrame:

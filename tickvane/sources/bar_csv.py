@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,23 +73,32 @@ def read_labelled_bars_csv(spark: SparkSession, path: str, keys: Sequence[str] =
     return df.select(*keys, "bar_ts", "open", "high", "low", "close", "volume")
 
 
-def _norm_path(c):
-    return F.regexp_replace(c, r"^file:(//)?", "")
+def _plain_path(path: str) -> str:
+    return re.sub(r"^file:(//)?", "", path).rstrip("/")
 
 
 def read_bars_csv(spark: SparkSession, paths_by_market: dict[str, str]) -> DataFrame:
     """Loads bar files given as ``{path: market}``, binding columns by position.
 
-    All files are read in one scan; each row's market comes from an equi-join
-    of its source file (``_metadata.file_path``) with the file list, which is
-    metadata and small.
+    A path is a file or a folder of files. All are read in one scan; each row's
+    market comes from equi-joins of its source file, and of the folders above
+    it, with the given paths. A file that matches none of them is an error.
     """
     schema = "bar_ts timestamp, open double, high double, low double, close double, volume double, adjusted double"
-    df = (
+    # Spark gives the source file URL-encoded, but with plain plus signs.
+    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    bars = (
         spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(list(paths_by_market))
-        .withColumn("_file", _norm_path(F.col("_metadata.file_path")))
+        .withColumn("_file", F.regexp_replace(source, r"^file:(//)?", ""))
     )
-    names = spark.createDataFrame(list(paths_by_market.items()), "path string, market string").select(
-        _norm_path(F.col("path")).alias("_file"), "market"
-    )
-    return df.join(names, "_file").select("market", "bar_ts", "open", "high", "low", "close", "volume")
+    by_depth: dict[int, list[tuple[str, str]]] = {}
+    for path, market in paths_by_market.items():
+        path = _plain_path(path)
+        by_depth.setdefault(path.count("/") + 1, []).append((path, market))
+    found = []
+    for depth, names in sorted(by_depth.items(), reverse=True):
+        given = spark.createDataFrame(names, f"_path string, _market{depth} string")
+        bars = bars.join(given, F.substring_index("_file", "/", depth) == F.col("_path"), "left").drop("_path")
+        found.append(F.col(f"_market{depth}"))
+    unknown = F.raise_error(F.concat(F.lit("no market given for "), "_file")).cast("string")
+    return bars.select(F.coalesce(*found, unknown).alias("market"), "bar_ts", "open", "high", "low", "close", "volume")
