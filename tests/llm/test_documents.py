@@ -29,6 +29,19 @@ def test_secret_spans():
     assert scan("") == []
 
 
+def test_long_random_keys_are_novel():
+    # Made-up keys.
+    rng, scan = random.Random(6), Scanner()
+    base64_digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    for digits, size in [("0123456789ABCDEF", 64), ("0123456789ABCDEF", 500), (base64_digits, 1600)]:
+        for lead in ("private_key = ", "Authorization: Bearer "):
+            key = "".join(rng.choices(digits, k=size))
+            text = f"settings of the server\n{lead}{key}\nand more text"
+            assert [(k, text[a:b]) for k, a, b in scan(text)] == [("novel", key)]
+    named = "private_key = " + "/".join(["authorization_configuration", "certificate_manager"] * 20)
+    assert scan(named) == []
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, f"a {KEY} b", "x"), (1, None, None), (None, "clean", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")

@@ -5,7 +5,8 @@ API key), ``access`` (cloud access key ids) and ``hex`` (long hexadecimal string
 fourth, ``novel``, is found by compression. A long string near a sensitive word is written
 with a zstandard dictionary made of the text around it and of common identifiers. Names,
 words and paths repeat parts of that dictionary and add few bytes; a key or password adds
-nearly its whole length.
+nearly its whole length. Longer strings are written in pieces, since zstandard packs many
+characters of a small alphabet tighter even if they are random.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 #: Kinds of spans, in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "novel")
 
+#: Longest piece of a string that is compressed at once.
+PIECE = 48
+
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -79,8 +83,13 @@ class Scanner:
 
     def added_bytes(self, text: str, start: int, end: int) -> int:
         """Bytes that text[start:end] adds to what precedes it, given its surroundings."""
-        before = text[max(0, start - self.around) : start]
         after = text[end : end + self.around]
+        pieces = -(-(end - start) // PIECE)
+        cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
+        return sum(self._added_piece(text, a, b, after) for a, b in zip(cuts, cuts[1:], strict=False))
+
+    def _added_piece(self, text: str, start: int, end: int, after: str) -> int:
+        before = text[max(0, start - self.around) : start]
         known = "\n".join([self.identifiers, after, before]).encode("utf-8", "replace")
         primed = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
