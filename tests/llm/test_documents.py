@@ -6,9 +6,11 @@ import base64
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tickvane.llm import chat_format, warc
+from tickvane.llm import chat_format, contamination, warc
 from tickvane.llm.contamination import contaminated, without_items
 from tickvane.llm.language import keep_identified, predict_language, train_language_model
 from tickvane.llm.mixing import mix_sources
@@ -91,6 +93,25 @@ def test_benchmark_items(spark):
     assert contaminated(docs.limit(0), items).count() == contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_items_far_from_their_passage_are_found():
+    rng = random.Random(8)
+    vocabulary = [f"{a}{b}{c}" for a in "bdfgklmn" for b in ("ana", "ero", "ilu") for c in "kmnpst"]
+    def prose(n): return rng.choices(vocabulary, k=n)
+    items = [prose(n) for n in [6, 8, 15, 20, 40, 60] * 20]
+    paraphrases = [[*(w if i % 3 else rng.choice(vocabulary) for i, w in enumerate(x[:-5])), *x[-5:]] for x in items]
+    texts = [" ".join(prose(50 + i % 16) + x + prose(50)) for own in (items, paraphrases) for i, x in enumerate(own)]
+    # Without directions no passage is near any item by cosine.
+    space = contamination.LatentSpace(
+        np.ones(contamination.FEATURES),
+        np.zeros((contamination.FEATURES, contamination.DIRECTIONS), np.float32),
+    )
+    ready = contamination._Items([(i, " ".join(x), None) for i, x in enumerate(items)], space)
+    slices = contamination._plain_slices([pa.array(texts)])
+    rows = [row for part in slices for row in contamination._search(part, ready, cosine=0.4, most=0.8, many=0.65)]
+    found = [{f["item_id"] for f in row} for row in rows]
+    assert all(i % len(items) in row for i, row in enumerate(found))
+
+
 def test_mixture(spark):
     docs = spark.range(9000).select(
         F.col("id").alias("doc_id"),

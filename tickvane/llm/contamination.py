@@ -4,8 +4,10 @@ Passages of all documents form a TF-IDF matrix over hashed words. A randomised S
 leading directions in one pass: each task adds up its share of the product with a random
 matrix, Spark sums the shares, and only the sum, of a fixed size, reaches the session. In the
 latent space, with directions scaled alike, passages close to a benchmark item by cosine are
-candidates. A candidate counts if it holds most of the item's words in the item's order, or
-fewer of them but also the item's answer, as a paraphrase does.
+candidates. So are stretches that hold enough words of an item in any order: a short or
+paraphrased item may be far from its passage by cosine. A candidate counts if it holds most of
+the item's words in the item's order, or fewer of them but also the item's answer, as a
+paraphrase does.
 """
 
 from __future__ import annotations
@@ -163,13 +165,29 @@ class _Items:
             self.places.append(dict(places))
             self.answers.append(said.tolist())
         self.owners = np.array(owners, dtype=np.int64)
+        self.wordless = np.array([not a for a in self.answers], dtype=bool)
+        replies = defaultdict(list)
+        for item, said in enumerate(self.answers):
+            if said:
+                start = np.array(said[:LEAST_WORDS], dtype=np.uint64)
+                replies[len(start)].append((int(tx.sequence_hashes(start, len(start))[0]), item))
+        self.replies = {
+            n: (np.array([h for h, _ in sorted(r)], np.uint64), np.array([i for _, i in sorted(r)]))
+            for n, r in replies.items()
+        }
         self.known = np.unique(np.array([w for p in self.places for w in p], dtype=np.uint64))
         rarity = space.rarity[_features(self.known)]
+        pairs, times = [], []
         self.holds = np.zeros((len(self.ids), len(self.known) + 1), dtype=np.float32)
         for item, places in enumerate(self.places):
             held = np.searchsorted(self.known, np.array(list(places), dtype=np.uint64))
             self.holds[item, held] = rarity[held]
+            pairs += (item * (len(self.known) + 1) + held).tolist()
+            times += [place.bit_count() for place in places.values()]
+        order = np.argsort(np.array(pairs, np.int64))
+        self.pairs, self.times = np.array(pairs, np.int64)[order], np.array(times, np.int64)[order]
         self.weights = self.holds.sum(axis=1)
+        self.held = np.ascontiguousarray(self.holds.T > 0).view(np.uint8)
         self.vectors = _unit(np.array(vectors, np.float32).reshape(-1, DIRECTIONS))
 
 
@@ -195,11 +213,12 @@ def _with_next(blocks: np.ndarray, joined: np.ndarray, empty: int) -> np.ndarray
 
 
 def _candidates(
-    w: tx.Words, starts: np.ndarray, rows: np.ndarray, items: _Items, cosine: float
+    w: tx.Words, starts: np.ndarray, rows: np.ndarray, items: _Items, cosine: float, most: float, many: float
 ) -> Iterator[tuple[int, int, float]]:
-    """Passages, by first block, with the items near them and the cosine.
+    """Passages, by first block, with the items that may lie there and the cosine.
 
-    Half of the rarer of passage and item, by weight of words, must lie in both.
+    First those near an item, if half of the rarer of passage and item, by weight of words,
+    lies in both; then all others from which on enough of an item's words follow.
     """
     ends = w.offsets[rows + 1]
     joined = np.flatnonzero(rows[1:] == rows[:-1])
@@ -211,22 +230,89 @@ def _candidates(
     passages[joined] += passages[joined + 1]
     near = _unit(passages) @ items.vectors.T
     at, vector = np.divmod(np.flatnonzero(near >= cosine), near.shape[1])
-    if not len(at):
-        return
-    owner = items.owners[vector]
-    new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])]))
-    closest = np.maximum.reduceat(near[at, vector], new)
-    at, owner = at[new], owner[new]
+    pairs = np.unique(at * len(items.ids) + items.owners[vector])
+    at, owner = np.divmod(pairs, len(items.ids))
 
     known = np.minimum(np.searchsorted(items.known, w.hashes), len(items.known) - 1)
     known[items.known[known] != w.hashes] = len(items.known)
-    known = _with_next(_in_blocks(known, starts, ends, len(items.known)), joined, len(items.known))
+    blocks = _in_blocks(known, starts, ends, len(items.known))
+    known = _with_next(blocks, joined, len(items.known))
     rarity = np.append(items.space.rarity, 0).astype(np.float32)
     whole = rarity[features].sum(axis=1)
     whole[joined] += whole[joined + 1]
     both = np.take(items.holds, known[at] + owner[:, None] * items.holds.shape[1]).sum(axis=1)
     likely = both >= 0.5 * np.minimum(whole[at], items.weights[owner])
-    yield from zip(at[likely].tolist(), owner[likely].tolist(), closest[likely].tolist(), strict=True)
+    pairs = pairs[likely]
+    pairs = np.concatenate([pairs, np.setdiff1d(_holding(w, blocks, rows, items, most, many), pairs)])
+    bounds = np.searchsorted(items.owners, np.arange(len(items.ids) + 1)).tolist()
+    for pair in pairs.tolist():
+        p, item = divmod(pair, len(items.ids))
+        yield p, item, float(near[p, bounds[item] : bounds[item + 1]].max())
+
+
+def _answered(w: tx.Words, items: _Items) -> np.ndarray:
+    """Row and item, as one number, where the row has the first words of the item's answer."""
+    found = []
+    for length, (starts, owners) in items.replies.items():
+        hashes = tx.sequence_hashes(w.hashes, length)
+        at = np.flatnonzero(np.isin(hashes, starts) & tx.whole_windows(w.offsets, length)[: len(hashes)])
+        row = np.searchsorted(w.offsets, at, side="right") - 1
+        first, last = (np.searchsorted(starts, hashes[at], side=side) for side in ("left", "right"))
+        own = np.repeat(last - np.cumsum(last - first), last - first) + np.arange((last - first).sum())
+        found.append(np.repeat(row, last - first) * len(items.ids) + owners[own])
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def _holding(
+    w: tx.Words, blocks: np.ndarray, rows: np.ndarray, items: _Items, most: float, many: float
+) -> np.ndarray:
+    """Block and item, as one number, where enough words of the item follow in any order.
+
+    Enough is a share of ``most``, or of ``many`` in texts with the item's answer. The stretch
+    is long enough for the whole item, wherever in the block it starts.
+    """
+    answered = _answered(w, items)
+    held = items.held[blocks[:, 0]]
+    for k in range(1, BLOCK):
+        held += items.held[blocks[:, k]]
+    sums = np.zeros((len(blocks) + 1, len(items.ids)), np.int32)
+    np.cumsum(held, axis=0, out=sums[1:])
+    sizes = np.array(items.sizes)
+    lengths = -(-(sizes + BLOCK - 1) // BLOCK)
+    last = np.searchsorted(rows, rows, side="right")
+    found = []
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        ends = np.minimum(np.arange(len(blocks)) + length, last)
+        held = sums[ends][:, own] - sums[:-1, own]
+        at, item = np.nonzero(held >= many * sizes[own])
+        enough = held[at, item] >= most * sizes[own[item]]
+        item = own[item]
+        replied = items.wordless[item] | np.isin(rows[at] * len(items.ids) + item, answered)
+        enough |= replied
+        at, item = at[enough], item[enough]
+        least = np.where(replied[enough], many, most) * sizes[item]
+        step = max(1, (1 << 20) // (int(length) * BLOCK))
+        for i in range(0, len(at), step):
+            part = slice(i, i + step)
+            shared = _shared_words(blocks, at[part], np.minimum(at[part] + length, last[at[part]]), item[part], items)
+            found.append((at[part] * len(items.ids) + item[part])[shared >= least[part]])
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def _shared_words(
+    blocks: np.ndarray, at: np.ndarray, ends: np.ndarray, item: np.ndarray, items: _Items
+) -> np.ndarray:
+    """Words that a stretch of blocks and an item share, repeated ones as often as both have them."""
+    place = at[:, None] + np.arange((ends - at).max())
+    words = np.where((place < ends[:, None])[:, :, None], blocks[np.minimum(place, len(blocks) - 1)], len(items.known))
+    words = np.sort(words.reshape(len(at), -1), axis=1)
+    order = np.broadcast_to(np.arange(words.shape[1]), words.shape)
+    first = np.where(np.diff(words, axis=1, prepend=-1) != 0, order, 0)
+    earlier = order - np.maximum.accumulate(first, axis=1)
+    pair = item[:, None] * (len(items.known) + 1) + words
+    found = np.minimum(np.searchsorted(items.pairs, pair), len(items.pairs) - 1)
+    return ((items.pairs[found] == pair) & (earlier < items.times[found])).sum(axis=1)
 
 
 def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: float) -> list[list[dict]]:
@@ -234,7 +320,7 @@ def _search(texts: tx.Texts, items: _Items, cosine: float, most: float, many: fl
     w = tx.words(texts)
     starts, rows = _blocks(w.offsets)
     if len(starts) and items.ids:
-        for p, item, near in _candidates(w, starts, rows, items, cosine):
+        for p, item, near in _candidates(w, starts, rows, items, cosine, most, many):
             row = int(rows[p])
             best = found[row].get(item)
             if best and best["share"] == 1:
@@ -272,9 +358,10 @@ def find_items(
     """Benchmark items that each whole text holds: an array of ``FOUND`` structs, by item id.
 
     ``items`` has the columns ``item_id``, ``text`` and, if there are answers, ``answer``;
-    without one, the item's last words take its place. An item is found where a passage near
-    it by ``cosine`` holds a share of ``most`` of its words in order, or a share of ``many``
-    and the answer. Null items and those of fewer than LEAST_WORDS words match nothing; null
+    without one, the item's last words take its place. An item is found where a passage
+    holds a share of ``most`` of its words in order, or a share of ``many`` and the answer.
+    Passages near it by ``cosine`` are searched, and all stretches of its length that hold
+    that many of its words. Null items and those of fewer than LEAST_WORDS words match nothing; null
     texts hold nothing. Large item tables are searched for in several passes.
     """
     answer = F.col("answer") if "answer" in items.columns else F.lit(None)
