@@ -71,6 +71,20 @@ def test_language_model(spark):
     assert keep_identified(docs, nothing).count() == 0
 
 
+def test_unknown_languages_are_rejected(spark):
+    rng = random.Random(7)
+    syllables = {"aa": ["ka", "lo", "mi", "ren"], "bb": ["ür", "sch", "ten", "lo"], "cc": ["qui", "ña", "dez", "ka"]}
+    rows = [
+        (i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(30)), lang)
+        for i, lang in enumerate(["aa", "bb", "cc"] * 60)
+    ]
+    odd = [(900, "".join(rng.choices("bcdfghjkpqvwxyz ", k=300)), None), (901, "просто текст о погоде " * 5, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    model = train_language_model(docs.where("lang <> 'cc'"))
+    kept = keep_identified(docs, model).groupBy("lang").count().collect()
+    assert {r["lang"]: r["count"] for r in kept} == {"aa": 60, "bb": 60}
+
+
 def test_benchmark_items(spark):
     rng = random.Random(5)
     vocabulary = [f"{a}{b}{c}" for a in "bdfg" for b in ("ana", "ero", "ilu") for c in "kmnpst"]

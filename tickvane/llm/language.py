@@ -6,7 +6,9 @@ descent on a bounded sample of labelled rows. As the average is followed by a li
 both fold into one small table of scores per bucket, and a prediction only sums its rows.
 
 Scores are calibrated by a temperature fitted on texts that training left out, so that a
-score is the chance of being right; a text whose score is too low is rejected.
+score is the chance of being right; a text whose score is too low is rejected. These scores
+only compare the known languages. So a text also needs n-grams that are common in its language:
+where they are too rare, it is in none of the languages, and its score is 0.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ UNDETERMINED = "und"
 
 BUCKET_BITS = 15
 GRAMS = (2, 3, 4)
+#: Share of n-grams that a bucket without any in a language's training texts counts as.
+UNSEEN = 1e-6
+#: Usual n-grams added to each text, as a few rare ones say little about a short text.
+USUAL_GRAMS = 20
 
 _FOLDED = np.full(256, 32, dtype=np.uint32)  # anything but letters separates words
 _FOLDED[128:] = np.arange(128, 256)
@@ -55,32 +61,46 @@ def _with_letters(texts: tx.Texts) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Scores per bucket and language, and the temperature of the softmax."""
+    """Scores per bucket and language, and the temperature of the softmax.
+
+    ``common`` has the logarithm of each bucket's share in each language. Its average over a
+    text is about ``usual`` in a known language, and under ``least_common`` in others.
+    """
 
     labels: list[str] = field(default_factory=list)
     table: np.ndarray = field(default_factory=lambda: np.zeros((1 << BUCKET_BITS, 0), np.float32))
     bias: np.ndarray = field(default_factory=lambda: np.zeros(0))
     temperature: float = 1.0
+    common: np.ndarray = field(default_factory=lambda: np.zeros((1 << BUCKET_BITS, 0), np.float32))
+    usual: float = 0.0
+    least_common: float = -np.inf
 
     def predict(self, texts: tx.Texts) -> tuple[list[str], np.ndarray]:
-        """Most likely language of each text and the chance that it is right."""
+        """Most likely language of each text and the chance that it is right.
+
+        The chance is 0 for texts unlike all languages.
+        """
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         if not self.labels:
             return names, scores
-        sums = np.zeros((len(texts), len(self.labels)))
+        known = len(self.labels)
+        table = np.concatenate([self.table, self.common], axis=1)
+        sums = np.zeros((len(texts), 2 * known))
         counts = np.zeros(len(texts))
         for n, buckets in zip(GRAMS, _buckets(texts), strict=False):
             ends = np.maximum(texts.offsets[1:] - n + 1, texts.offsets[:-1])
             filled = np.flatnonzero(ends > texts.offsets[:-1])
             if len(filled):
-                values = np.append(self.table[buckets], np.zeros((1, len(self.labels)), np.float32), axis=0)
+                values = np.append(table[buckets], np.zeros((1, 2 * known), np.float32), axis=0)
                 bounds = np.stack([texts.offsets[:-1][filled], ends[filled]], 1).ravel()
                 sums[filled] += np.add.reduceat(values, bounds, axis=0)[::2]
                 counts[filled] += (ends - texts.offsets[:-1])[filled]
-        chances = _softmax((sums / np.maximum(counts, 1)[:, None] + self.bias) / self.temperature)
+        chances = _softmax((sums[:, :known] / np.maximum(counts, 1)[:, None] + self.bias) / self.temperature)
+        common = (sums[:, known:] + USUAL_GRAMS * self.usual) / (counts + USUAL_GRAMS)[:, None]
         for i in np.flatnonzero(_with_letters(texts)):
             best = int(chances[i].argmax())
-            names[i], scores[i] = self.labels[best], chances[i, best]
+            names[i] = self.labels[best]
+            scores[i] = chances[i, best] if common[i, best] >= self.least_common else 0
         return names, scores
 
 
@@ -118,8 +138,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Trains on about ``per_language`` labelled rows of each language, chosen by a hash of the id.
 
-    Rows without an id, a text or a language are left out. Every fifth chosen row sets the
-    temperature instead. Without usable rows the model knows no language.
+    Rows without an id, a text or a language are left out. Every fifth chosen row instead sets
+    the temperature and how common n-grams must be. Without usable rows the model knows no language.
     """
     rows = labelled.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")
@@ -168,20 +188,36 @@ def train_language_model(
             done += 1
     table = embeddings @ weights
 
-    temperature = 1.0
+    common = np.zeros((1 << BUCKET_BITS, len(labels)))
+    for i in used:
+        label, buckets, shares = texts[i]
+        common[buckets, label] += shares
+    common = np.log(common / np.maximum(common.sum(axis=0), 1e-12) + UNSEEN)
+
+    temperature, usual, least_common = 1.0, 0.0, -np.inf
     if len(held):
         logits = np.stack([texts[i][2] @ table[texts[i][1]] + bias for i in held])
         truth = np.array([texts[i][0] for i in held])
         tries = np.geomspace(0.25, 8, 41)
         loss = [-np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean() for t in tries]
         temperature = float(tries[int(np.argmin(loss))])
-    return LanguageModel(labels, table.astype(np.float32), bias, temperature)
+        averages = np.stack([texts[i][2] @ common[texts[i][1]] for i in held])
+        own = averages[np.arange(len(held)), logits.argmax(axis=1)]
+        usual = float(np.median(own))
+        # To all languages but its own, a text is one in an unknown language.
+        averages[np.arange(len(held)), truth] = np.log(UNSEEN)
+        foreign = float(np.median(averages.max(axis=1)))
+        least_common = min((usual + foreign) / 2, float(np.quantile(own, 0.01)))
+    return LanguageModel(
+        labels, table.astype(np.float32), bias, temperature, common.astype(np.float32), usual, least_common
+    )
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """``struct<lang, score>`` of each whole text.
 
-    A null text and one without a letter give ``und`` and a score of 0.
+    A null text and one without a letter give ``und`` and a score of 0. A text unlike all
+    languages of the model gives the nearest one and a score of 0.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
