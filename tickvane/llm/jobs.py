@@ -6,6 +6,8 @@ its table unless it says otherwise. Digests stand for texts that would be too la
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tickvane.llm.near_vectors import near_vectors
 from tickvane.llm.repeated_bytes import repeated_bytes
 from tickvane.llm.repeated_words import repeated_words
 from tickvane.llm.secret_scan import secret_spans
+from tickvane.llm.token_counts import token_steps
 from tickvane.session import new_output_dir, read_table
 
 
@@ -111,3 +114,16 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
             "refers_to",
         )
     )
+
+
+def document_tokens(
+    spark: SparkSession, tables_dir: str, tokenizers: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """Tokens of each document, and whether they exceed a model's limit.
+
+    ``tokenizers`` is a folder that all executors have; TOKENIZER_DIR names it by default.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_steps(read_table(spark, tables_dir, "documents"), path).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
