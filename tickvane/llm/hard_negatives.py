@@ -1,9 +1,10 @@
 """Hard negatives for training embeddings: the closest rows of another label, but not too close.
 
 Every vector is turned by a fixed random rotation and stored as one-bit codes: the signs of its
-components, how well they align with the vector, then the same for what is left of it. Counting
-the bits in which two codes differ estimates an inner product, and the lengths of what the codes
-leave out bound the error by the Cauchy-Schwarz inequality. Only rows whose interval can still
+components, then those of what is left of it, with weights that halve from code to code and are
+scaled by how well the codes align with the vector. Counting the bits in which two codes differ
+estimates an inner product, and the lengths of what the codes leave out bound the error by the
+Cauchy-Schwarz inequality. Only rows whose interval can still
 matter to an anchor are scored exactly, in whole numbers, so nothing is lost.
 """
 
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tickvane.llm.storage import stored
 
-#: One-bit codes of each vector; each leaves about half of what the ones before it left.
-CODES = 4
+#: One-bit codes of each vector; each further one halves what they leave out.
+CODES = 6
+#: Pairs that are scored exactly at once.
+SCORED = 1 << 16
 #: Most rows, and most anchors, that meet in one comparison, and fewest rows worth a task.
 BLOCK_ROWS, BLOCK_ANCHORS, LEAST_ROWS = 1 << 15, 1 << 12, 1 << 10
 #: Pairs of an anchor and a row that are estimated at once.
@@ -48,7 +51,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array, dims: int) -> np.ndarray:
 
 
 def _coder(dims: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds ``codes``, and as ``fits`` their alignments and three lengths.
+    """Adds ``codes``, and as ``fits`` their weights and three lengths.
 
     These are the lengths of what the codes leave out, of the vector, and of what they hold.
     """
@@ -56,14 +59,18 @@ def _coder(dims: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turned = _matrix(batch.column("units"), dims) @ _rotation(dims, seed)
-            rest, codes, fits = turned.copy(), [], []
-            for _ in range(CODES):
-                positive = rest > 0
-                fits.append(np.abs(rest).mean(axis=1))
-                rest -= np.where(positive, 1.0, -1.0) * fits[-1][:, None]
+            step, codes, held = np.abs(turned).max(axis=1) / 2, [], np.zeros_like(turned)
+            weights = step[:, None] / 2.0 ** np.arange(CODES)
+            for weight in weights.T:
+                positive = turned > held
+                held += np.where(positive, 1.0, -1.0) * weight[:, None]
                 bits = np.packbits(positive, axis=1)
                 codes.append(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))))
-            fits += [np.linalg.norm(part, axis=1) for part in (rest, turned, turned - rest)]
+            size = (held * held).sum(axis=1)
+            alignment = np.divide((held * turned).sum(axis=1), size, out=np.ones_like(size), where=size > 0)
+            held *= alignment[:, None]
+            fits = [*(weights * alignment[:, None]).T]
+            fits += [np.linalg.norm(part, axis=1) for part in (turned - held, turned, held)]
             kept = pa.array([row.tobytes() for row in np.concatenate(codes, axis=1)], pa.binary())
             starts = np.arange(batch.num_rows + 1, dtype=np.int32) * len(fits)
             lists = pa.ListArray.from_arrays(starts, np.stack(fits, axis=1).ravel())
@@ -90,13 +97,13 @@ class _Block:
 def _intervals(anchors: _Block, at: slice, rows: _Block, dims: int) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bound of the inner product of each anchor in ``at`` with each row."""
     middle = np.zeros((len(anchors.ids[at]), len(rows.ids)))
+    whole = dims * anchors.fits[at].sum(axis=1)[:, None]
     for i in range(CODES):
-        part = np.zeros_like(middle)
+        part = np.repeat(whole, len(rows.ids), axis=1)
         for k in range(CODES):
-            differ = np.zeros(middle.shape, dtype=np.int64)
             for word in range(rows.codes.shape[2]):
-                differ += np.bitwise_count(anchors.codes[at, k, word, None] ^ rows.codes[:, i, word])
-            part += anchors.fits[at, k, None] * (dims - 2 * differ)
+                differ = np.bitwise_count(anchors.codes[at, k, word, None] ^ rows.codes[:, i, word])
+                part -= 2 * anchors.fits[at, k, None] * differ
         middle += part * rows.fits[:, i]
     length = anchors.length[at, None] * rows.length
     error = anchors.held[at, None] * rows.left_out + anchors.left_out[at, None] * rows.length
@@ -104,6 +111,15 @@ def _intervals(anchors: _Block, at: slice, rows: _Block, dims: int) -> tuple[np.
     return middle - error, middle + error
 
 
+def _scores(anchors: np.ndarray, a: np.ndarray, rows: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs a-b in whole numbers."""
+    out = np.zeros(len(a), dtype=np.int64)
+    for at in range(0, len(a), SCORED):
+        some = slice(at, at + SCORED)
+        out[some] = np.einsum("ij,ij->i", anchors[a[some]], rows[b[some]])
+    return out
+
+
 def _best(wanted: np.ndarray, low: np.ndarray, high: np.ndarray, sure: np.ndarray, most: int) -> np.ndarray:
     """Of the ``wanted`` pairs, those that may be among the ``most`` best of their line.
 
@@ -133,7 +149,7 @@ def _find_positives(dims: int, most: int) -> Callable[[pa.Table, pa.Table], pa.T
                 low, high = _intervals(anchors, at, rows, dims)
                 same = (anchors.labels[at, None] == rows.labels) & (anchors.ids[at, None] != rows.ids)
                 a, b = np.nonzero(_best(same, low, high, same, most))
-                score = np.einsum("ij,ij->i", anchors.units[at][a], rows.units[b])
+                score = _scores(anchors.units[at], a, rows.units, b)
                 kept = _first(a, score, rows.ids[b], most)
                 found.append((anchors.ids[at][a[kept]], rows.ids[b[kept]], score[kept]))
         columns = [np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*found, strict=True)]
@@ -163,7 +179,7 @@ def _find_negatives(dims: int, most: int, percent: tuple[int, int]) -> Callable[
                 wanted = other & (high >= floor) & (low <= roof)
                 sure = other & (low >= floor) & (high <= roof)
                 a, b = np.nonzero(_best(wanted, low, high, sure, most))
-                score = np.einsum("ij,ij->i", anchors.units[at][line[a]], rows.units[b])
+                score = _scores(anchors.units[at], line[a], rows.units, b)
                 within = (score >= floor[a, 0]) & (score <= roof[a, 0])
                 a, b, score = a[within], b[within], score[within]
                 kept = _first(a, score, rows.ids[b], most)
