@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tickvane.llm.storage import stored
 
 NODE = ["tree", "node"]
+#: Levels whose proofs are joined in one plan.
+PLANNED = 4
 
 
 def row_digest(*columns: str | Column) -> Column:
@@ -125,7 +127,8 @@ def _proofs(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
                 .withColumn("proof", F.concat(F.array(F.struct("before", "after")), "proof"))
             )
             own = own.unionByName(below.select(own.columns))
-        known = own
+        # Written now and then, so that no plan has more than a few joins.
+        known = stored(own, "manifest-proofs") if height and height % PLANNED == 0 else own
     return known
 
 
