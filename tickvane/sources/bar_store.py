@@ -15,8 +15,9 @@ again finds nothing new and writes nothing, and no file is ever removed.
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvane.functions.time import bucket_start
@@ -33,13 +34,22 @@ def _with_hour(trades: DataFrame) -> DataFrame:
     return trades.withColumn("bar_ts", bucket_start("ts", 3600)).withColumn("bar_date", F.to_date("bar_ts"))
 
 
-def merge_delivery(spark: SparkSession, trades: DataFrame, trade_path: str, bar_path: str, merge_id: int | None = None) -> int:
+def merge_delivery(
+    spark: SparkSession,
+    trades: DataFrame,
+    trade_path: str,
+    bar_path: str,
+    merge_id: int | None = None,
+    more: Mapping[str, Column] | None = None,
+    more_trade_cols: Sequence[str] = (),
+) -> int:
     """Merges a delivery of trades into the stores; returns the number of new trades.
 
     ``merge_id`` orders bar versions; it defaults to the current time in
-    microseconds.
+    microseconds. ``more`` adds named aggregates to each bar, which may use
+    ``more_trade_cols`` of the trades besides the usual ones.
     """
-    new = _with_hour(dedup_trades(trades.select(*TRADE_COLS)))
+    new = _with_hour(dedup_trades(trades.select(*TRADE_COLS, *more_trade_cols)))
     stored = read_if_exists(spark, trade_path)
     if stored is not None:
         seen = stored.join(new.select("bar_date").distinct(), "bar_date", "left_semi").select("bar_date", "trade_id")
@@ -55,7 +65,8 @@ def merge_delivery(spark: SparkSession, trades: DataFrame, trade_path: str, bar_
     hours = new
     if stored is not None:
         hours = hours.unionByName(stored.join(touched, [*KEYS, "bar_ts", "bar_date"], "left_semi").select(new.columns))
-    bars = ohlcv(hours, keys=KEYS, width_seconds=3600)
+    aggregates = [column.alias(name) for name, column in (more or {}).items()]
+    bars = ohlcv(hours.drop("bar_ts"), keys=KEYS, width_seconds=3600, more=aggregates)
     stamp = int(time.time() * 1_000_000) if merge_id is None else int(merge_id)
     versions = bars.withColumn("bar_date", F.to_date("bar_ts")).withColumn("merge_id", F.lit(stamp).cast("bigint"))
     # Bars go first: after a failure between the two writes, a rerun still
@@ -65,12 +76,12 @@ def merge_delivery(spark: SparkSession, trades: DataFrame, trade_path: str, bar_
     return count
 
 
-def read_bars(spark: SparkSession, bar_path: str) -> DataFrame:
-    """The bar table as readers see it: the newest version of every bar."""
+def read_bars(spark: SparkSession, bar_path: str, more: Sequence[str] = ()) -> DataFrame:
+    """The bar table as readers see it: the newest version of every bar, with ``more`` columns."""
     df = read_stored(spark, bar_path)
     w = Window.partitionBy(*KEYS, "bar_ts").orderBy(F.col("merge_id").desc())
     return (
         df.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .select(*KEYS, "bar_ts", "open", "high", "low", "close", "volume")
+        .select(*KEYS, "bar_ts", "open", "high", "low", "close", "volume", *more)
     )
