@@ -2,14 +2,13 @@
 
 For each market, the series is its newest values in time order. The random
 walk with drift (ARIMA(0,1,0) with drift) needs only the mean and variance of
-the first differences, so fitting, forecasting, accuracy and Monte Carlo
-scenarios are all native expressions and aggregates; the automatic ARIMA
-search lives in :mod:`tickvane.operators.arima`.
+the first differences, so fitting, forecasting, accuracy, backtests and Monte
+Carlo scenarios are all native expressions and aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Normal quantiles of the 80% and 95% two-sided intervals.
@@ -86,6 +85,49 @@ def drift_accuracy(values: DataFrame, key: str = "market", min_n: int = 3) -> Da
     )
 
 
+def drift_backtest(bars: DataFrame, window: int = 366, h: int = 20, value: str = "open", key: str = "market") -> DataFrame:
+    """Out-of-sample errors of the drift model's forecasts, by market and step.
+
+    Every bar with ``window`` values up to and including its own is an origin: the model is
+    fitted to these values and forecasts the next ``h`` bars, as far as there are any. Steps
+    count bars. A moving frame over the differences holds drift and variance of each origin,
+    so no model is fitted anew. Gives ``n`` scored forecasts, their ``me``, ``rmse``, ``mae``
+    and ``mape`` (zero actuals left out), and the shares of actuals within the 80% and 95%
+    intervals, ends included. Markets without a scored forecast give no row.
+    """
+    w = Window.partitionBy(key).orderBy("bar_ts")
+    fitted = w.rowsBetween(2 - window, 0)
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lead(value, i).over(w).alias("actual")) for i in range(1, h + 1)])
+    d = bars.select(key, "bar_ts", value, (F.col(value) - F.lag(value, 1).over(w)).alias("d"))
+    origins = d.select(
+        key,
+        F.col(value).alias("last"),
+        F.count("d").over(fitted).alias("_diffs"),
+        F.avg("d").over(fitted).alias("drift"),
+        F.var_pop("d").over(fitted).alias("sigma2"),
+        steps.alias("steps"),
+    ).where(F.col("_diffs") == window - 1)
+    scored = origins.select(key, "last", "drift", "sigma2", F.inline("steps")).where("actual is not null")
+    mean = F.col("last") + F.col("step") * F.col("drift")
+    s = F.sqrt(F.col("step") * F.col("sigma2"))
+    scored = scored.select(key, "step", "actual", mean.alias("mean"), s.alias("s"))
+    e = F.col("actual") - F.col("mean")
+
+    def share(z: float) -> Column:
+        low, high = F.col("mean") - z * F.col("s"), F.col("mean") + z * F.col("s")
+        return F.avg(F.col("actual").between(low, high).cast("double"))
+
+    return scored.groupBy(key, "step").agg(
+        F.count("*").alias("n"),
+        F.avg(e).alias("me"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(F.abs(F.try_divide(100.0 * e, F.col("actual")))).alias("mape"),
+        share(Z80).alias("cover80"),
+        share(Z95).alias("cover95"),
+    )
+
+
 def _uniform(*parts) -> F.Column:
     # A reproducible uniform in (0, 1) from a 64-bit hash of the parts.
     h = F.xxhash64(*parts)
