@@ -2,7 +2,7 @@
 
 Each chain ``(venue, symbol)`` is walked from its resume cursor: request the
 page, retry failed requests, follow ``last`` to the next cursor, and stop at
-an empty page, a page whose ``last`` repeats its cursor, a failure that
+an empty page, a page whose ``last`` leads nowhere or back, a failure that
 outlasts the retries, or a bound. Walking a chain is sequential by nature,
 so parallelism comes from chains: requests are hash-partitioned by chain and
 each task walks its chains one after another. The partition count bounds the
@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FETCH_SCHEMA = T.StructType(
@@ -87,7 +88,7 @@ def walk_chain(
             if attempt < attempts:
                 sleep(backoff_s)
         pages += 1
-        if not ok or n == 0 or last is None or last == cursor:
+        if not ok or n == 0 or last is None or last <= cursor:
             return
         if until is not None and last >= until:
             return
@@ -108,8 +109,8 @@ def backfill_pages(
 ) -> DataFrame:
     """Fetch rows for a table of requests ``(venue, symbol, since[, until])``.
 
-    Allow one request per chain: two walks of one chain would fetch the same
-    pages twice. Write the result before using it more than once, or each
+    A walk stops once it reaches ``until``. Requests of one chain need bounds that
+    keep them apart, or two walks fetch the same pages. Write the result before using it more than once, or each
     action fetches again.
     """
     has_until = "until" in requests.columns
@@ -122,8 +123,9 @@ def backfill_pages(
                 for page in walk:
                     yield pd.DataFrame([page], columns=[f.name for f in FETCH_SCHEMA.fields])
 
-    cols = ["venue", "symbol", "since"] + (["until"] if has_until else [])
-    reqs = requests.select(*cols)
+    # Text, since pandas would round 19-digit cursors if some of them were missing.
+    until = [F.col("until").cast("string").alias("until")] if has_until else []
+    reqs = requests.select("venue", "symbol", "since", *until)
     # An explicit number, or adaptive execution would merge the small table into one task.
     partitions = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reqs = reqs.repartition(partitions, "venue", "symbol")
