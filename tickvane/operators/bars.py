@@ -10,14 +10,17 @@ its windows and never lands in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.functions.time import bucket_start, round_half_up
 
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 
+_FILLED = f"array<struct<bar_ts:timestamp,{','.join(f'{c}:double' for c in BAR_COLUMNS)},filled:boolean>>"
+
 #: Bar widths of the multi-width report, in seconds: 1, 5 and 15 minutes,
 #: 1 and 4 hours, 1 day.
 STANDARD_WIDTHS = (60, 300, 900, 3600, 14400, 86400)
@@ -194,6 +197,69 @@ def ohlcv_widths(
     return out.select("width_s", *keys, F.col("_start").alias("bar_ts"), *BAR_COLUMNS)
 
 
+def compare_bars(
+    left: DataFrame, right: DataFrame, left_name: str, right_name: str, keys: Sequence[str] = ("venue", "symbol")
+) -> DataFrame:
+    """The bars of two sources side by side, for the ``keys`` that have bars in both.
+
+    One row per key and bar time with a bar on either side; columns are prefixed with the
+    sources' names. ``status`` is ``<name>_only`` where one side has no bar, ``equal`` where
+    all values agree, two nulls included, and ``different`` otherwise.
+
+    One full outer join of the bars decides it; which keys both sides hold is seen in the
+    joined rows, whose number per key is bounded by the time span.
+    """
+
+    def side(bars: DataFrame, name: str) -> DataFrame:
+        values = [F.col(c).alias(f"{name}_{c}") for c in BAR_COLUMNS]
+        return bars.select(*keys, "bar_ts", *values, F.lit(True).alias(f"_{name}"))
+
+    joined = side(left, left_name).join(side(right, right_name), [*keys, "bar_ts"], "full")
+    has_left, has_right = (F.col(f"_{name}").isNotNull() for name in (left_name, right_name))
+    of_key = Window.partitionBy(*keys)
+    both = F.bool_or(has_left).over(of_key) & F.bool_or(has_right).over(of_key)
+    same = [F.col(f"{left_name}_{c}").eqNullSafe(F.col(f"{right_name}_{c}")) for c in BAR_COLUMNS]
+    status = (
+        F.when(~has_right, f"{left_name}_only")
+        .when(~has_left, f"{right_name}_only")
+        .when(reduce(Column.__and__, same), "equal")
+        .otherwise("different")
+    )
+    return (
+        joined.withColumn("_both", both)
+        .where("_both")
+        .withColumn("status", status)
+        .drop("_both", f"_{left_name}", f"_{right_name}")
+    )
+
+
+def fill_hours(bars: DataFrame, key: str = "market") -> DataFrame:
+    """An unbroken hourly series: bars, and for each hour without one a flat bar with ``filled`` set.
+
+    A filled bar repeats the close of the bar before it and has no volume. Nothing is added
+    before a series' first bar or after its last. Each bar brings the hours up to the next
+    one with it, so a gap of any length costs no more than its own rows. ``bars`` has one row
+    per key and time.
+    """
+    hour = 3600
+    start = F.unix_seconds("bar_ts")
+    following = F.lead("bar_ts").over(Window.partitionBy(key).orderBy("bar_ts"))
+    first = start - F.pmod(start, F.lit(hour)) + hour
+    last = F.unix_seconds("_next") - 1
+    own = F.struct("bar_ts", "open", "high", "low", "close", "volume", F.lit(False).alias("filled"))
+    flat = F.transform(
+        F.when(first <= last, F.sequence(first, last, F.lit(hour))),
+        lambda at: F.struct(
+            F.timestamp_seconds(at).alias("bar_ts"),
+            *[F.col("close").alias(c) for c in ("open", "high", "low", "close")],
+            F.lit(0.0).alias("volume"),
+            F.lit(True).alias("filled"),
+        ),
+    )
+    rows = F.concat(F.array(own), F.coalesce(flat, F.array().cast(_FILLED)))
+    return bars.withColumn("_next", following).select(key, F.inline(rows))
+
+
 def sort_bars(bars: DataFrame, keys: Sequence[str] = ("venue", "symbol")) -> DataFrame:
     """Bars ascending by key and time; use only at output."""
     return bars.orderBy(*keys, "bar_ts")
@@ -212,8 +278,6 @@ def distinct_bars(bar_history: DataFrame, key: str = "market") -> DataFrame:
 
 def number_bars(bars: DataFrame, key: str = "market") -> DataFrame:
     """Adds ``row_no``: 1, 2, ... per market in ascending bar time (bars, not hours)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(key).orderBy("bar_ts")
     return bars.withColumn("row_no", F.row_number().over(w))
 

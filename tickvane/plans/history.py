@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.operators import indicators as ind
-from tickvane.operators.bars import distinct_bars, number_bars, volume_direction as tag_direction
+from tickvane.operators.bars import distinct_bars, fill_hours, number_bars, volume_direction as tag_direction
 from tickvane.operators.series import gaps, open_vectors, tail
 from tickvane.session import new_output_dir, read_table, use_utc
 from tickvane.sources.bar_csv import read_plain_bars_csv, write_plain_bars_csv
@@ -33,6 +33,11 @@ def bar_history_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bar_history_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market's bars as an unbroken hourly series, missing hours flat at the last close."""
+    return fill_hours(history_bars(spark, tables_dir))
+
+
 def open_price_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each market's opens as one time-ordered array."""
     return open_vectors(history_bars(spark, tables_dir), value="open")
@@ -239,3 +244,17 @@ SELECT market, bar_ts + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS g
        CAST(epoch(nxt - bar_ts) / 3600 - 1 AS BIGINT) AS missing_bars
 FROM n WHERE nxt - bar_ts > INTERVAL 1 HOUR
 """
+
+#: Reference SQL (DuckDB) for bar_history_filled: all hours of each market, closes carried forward.
+BAR_HISTORY_FILLED_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bar_history),
+s AS (
+  SELECT market, unnest(generate_series(date_trunc('hour', min(bar_ts)), max(bar_ts), INTERVAL 1 HOUR)) AS bar_ts
+  FROM b GROUP BY market
+),
+m AS (SELECT s.* FROM s ANTI JOIN b ON s.market = b.market AND s.bar_ts = b.bar_ts),
+f AS (SELECT m.market, m.bar_ts, b.close FROM m ASOF JOIN b ON m.market = b.market AND m.bar_ts > b.bar_ts)
+SELECT market, bar_ts, open, high, low, close, volume, false AS filled FROM b
+UNION ALL
+SELECT market, bar_ts, close, close, close, close, 0.0, true FROM f
+"""
