@@ -6,13 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.operators import indicators as ind
-from tickvane.operators.bars import distinct_bars, fill_hours, number_bars, volume_direction as tag_direction
+from tickvane.operators.bars import distinct_bars, fill_hours, number_bars, ohlcv, volume_direction as tag_direction
 from tickvane.operators.series import gaps, open_vectors, tail
+from tickvane.plans.pages import ingest_pages, raw_pages
 from tickvane.session import new_output_dir, read_table, use_utc
-from tickvane.sources.bar_csv import read_plain_bars_csv, write_plain_bars_csv
+from tickvane.sources.bar_csv import (
+    read_labelled_bars_csv,
+    read_plain_bars_csv,
+    write_labelled_bars_csv,
+    write_plain_bars_csv,
+)
 from tickvane.sources.writes import write_partitioned
 from tickvane.sources.pages import read_stored
 
+#: Indicator columns of the chart panel.
+PANEL_COLS = [
+    "direction",
+    "sma10",
+    "ema10",
+    "macd",
+    "macd_signal",
+    "macd_hist",
+    "rsi14",
+    "smi",
+    "smi_signal",
+    "bb_lower",
+    "bb_mid",
+    "bb_upper",
+    "pct_b",
+    "zigzag",
+]
+
 BAR_COLS = ["market", "bar_ts", "open", "high", "low", "close", "volume"]
 
 
@@ -108,23 +132,20 @@ def zigzag_pivots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def indicator_panel_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chart panel for the last 30 dates, indicators computed on full history."""
     panel = ind.indicator_panel(history_bars(spark, tables_dir), 30)
-    return panel.select(
-        *BAR_COLS,
-        "direction",
-        "sma10",
-        "ema10",
-        "macd",
-        "macd_signal",
-        "macd_hist",
-        "rsi14",
-        "smi",
-        "smi_signal",
-        "bb_lower",
-        "bb_mid",
-        "bb_upper",
-        "pct_b",
-        "zigzag",
-    )
+    return panel.select(*BAR_COLS, *PANEL_COLS)
+
+
+def pages_to_chart_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From archived pages to charts: trades and labelled bar files are written, the files are
+    loaded back by market, and each market's panel covers its last 30 dates."""
+    out = new_output_dir(spark, "chart_panel")
+    trades = ingest_pages(spark, raw_pages(spark, tables_dir), out)
+    bars = ohlcv(trades, width_seconds=3600, order=("ts", "since", "pos"))
+    write_labelled_bars_csv(bars, f"{out}/bar_files", label="PAIR", mode="overwrite")
+    loaded = read_labelled_bars_csv(spark, f"{out}/bar_files")
+    # One key for each market, whatever characters its names hold.
+    panel = ind.indicator_panel(loaded.withColumn("market", F.to_json(F.struct("venue", "symbol"))), 30)
+    return panel.select("venue", "symbol", *BAR_COLS[1:], *PANEL_COLS)
 
 
 def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

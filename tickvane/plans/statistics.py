@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvane.operators import autoregression as AR
 from tickvane.operators import diagnostics as D
 from tickvane.operators import forecast as FC
 from tickvane.plans.history import history_bars
+from tickvane.session import new_output_dir
 
 WINDOW = 366
 HORIZON = 20
@@ -53,6 +55,14 @@ def drift_scenario_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.scenario_quantiles(FC.drift_scenarios(fit, HORIZON, 1000, seed=42))
 
 
+def autoregressive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opens 20 steps ahead by autoregressive models, which are stored as a table first."""
+    path = new_output_dir(spark, "ar_models")
+    models = AR.ar_fit(newest_opens(spark, tables_dir))
+    models.write.parquet(path)
+    return AR.ar_forecast(spark.read.schema(models.schema).parquet(path), HORIZON)
+
+
 _X = """
 b AS (SELECT DISTINCT market, bar_ts, open FROM bar_history),
 r AS (SELECT market, bar_ts, open AS x, row_number() OVER (PARTITION BY market ORDER BY bar_ts DESC) AS k FROM b QUALIFY k <= 366),
