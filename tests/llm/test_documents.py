@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,19 @@ def test_secret_spans():
     assert scan("") == []
 
 
+def test_secrets_written_twice_are_novel():
+    """Random keys made up for the test; a repeated name is no secret."""
+    rng, scan = random.Random(4), Scanner()
+    alphabet = string.ascii_letters + string.digits + "+/"
+    between = "The settings of this service are described in the manual that the team keeps. "
+    for i in range(200):
+        key = "".join(rng.choice(alphabet) for _ in range(40))
+        text = f"private_key = {key}\n{between * (i % 10)}private_key = {key}\n"
+        assert [text[a:b] for kind, a, b in scan(text) if kind == "novel"] == [key, key]
+    name = "MonthlyRevenueAggregationHelper"
+    assert scan(f"the key {name} and then the key {name}") == []
+
+
 def test_long_random_keys_are_novel():
     # Made-up keys.
     rng, scan = random.Random(6), Scanner()

@@ -41,6 +41,9 @@ _SENSITIVE = re.compile(
     r"passw|passphrase|secret|token|key|credential|auth|bearer|private|signature|login", re.I
 )
 
+#: A name of several letters a word, such as ``monthly_revenue`` or ``MonthlyRevenue``.
+_NAME = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{3,}|[_/=+-])+")
+
 #: Names that program code and settings often hold beside secrets.
 IDENTIFIERS = (
     "access account address algorithm application argument array attribute authorization "
@@ -82,19 +85,29 @@ class Scanner:
         self.near, self.around, self.novelty = near, around, novelty
 
     def added_bytes(self, text: str, start: int, end: int) -> int:
-        """Bytes that text[start:end] adds to what precedes it, given its surroundings."""
-        after = text[end : end + self.around]
-        pieces = -(-(end - start) // PIECE)
-        cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
-        return sum(self._added_piece(text, a, b, after) for a, b in zip(cuts, cuts[1:], strict=False))
-
-    def _added_piece(self, text: str, start: int, end: int, after: str) -> int:
-        before = text[max(0, start - self.around) : start]
+        """Bytes that text[start:end] adds to what precedes it, given its surroundings.
+
+        Other places of the same string don't count as surroundings, or a secret that is
+        written twice would explain itself. Names made of words do explain each other.
+        """
+        own, reach = text[start:end], self.around + end - start
+        before, after = text[max(0, start - reach) : start], text[end : end + reach]
+        if not _NAME.fullmatch(own):
+            before, after = before.replace(own, ""), after.replace(own, "")
+        before, after = before[-self.around :], after[: self.around]
+        pieces = -(-len(own) // PIECE)
+        cuts = [len(own) * i // pieces for i in range(pieces + 1)]
+        return sum(
+            self._added_piece((before + own[:a])[-self.around :], own[a:b], after)
+            for a, b in zip(cuts, cuts[1:], strict=False)
+        )
+
+    def _added_piece(self, before: str, piece: str, after: str) -> int:
         known = "\n".join([self.identifiers, after, before]).encode("utf-8", "replace")
         primed = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
-        lead = text[max(0, start - self.near) : start]
-        whole = packer.compress((lead + text[start:end]).encode("utf-8", "replace"))
+        lead = before[-self.near :]
+        whole = packer.compress((lead + piece).encode("utf-8", "replace"))
         return len(whole) - len(packer.compress(lead.encode("utf-8", "replace")))
 
     def __call__(self, text: str) -> list[tuple[str, int, int]]:
