@@ -138,3 +138,14 @@ def test_components_of_a_chain_and_a_ring(spark):
     links = spark.createDataFrame([*chain, (5, 5), (None, 7)], "a long, b long")
     found = components(links).groupBy("component_id").agg(F.count("*").alias("n")).collect()
     assert {r.component_id: r.n for r in found} == {1: 69, 100: 29}
+
+
+def test_rows_delivered_twice_keep_their_bytes(spark):
+    rng = random.Random(8)
+    text = " ".join(str(rng.random()) for _ in range(20))
+    rows = [(5, text), (5, text), (6, "y" + text), (7, None), (7, None), (8, "a" * 120), (8, "a" * 120)]
+    found = repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = sorted((r["doc_id"], r["n_removed"]) for r in found)
+    assert removed == [(5, 0), (5, 0), (6, len(text)), (7, 0), (7, 0), (8, 119), (8, 119)]
+    pair = repeated_bytes(spark.createDataFrame(rows[:2], "doc_id long, text string"))
+    assert [r["n_removed"] for r in pair.collect()] == [0, 0]

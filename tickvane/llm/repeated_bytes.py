@@ -167,6 +167,8 @@ def _coverer(length: int):
             pairs = opens[sizes == 2]  # one interval with one group
             beside = _common(left[pairs], left[pairs + 1])
             long = beside + common[pairs + 1] >= length
+            # a row that was delivered twice repeats nothing that starts earlier
+            long &= (column["id"][pairs] != column["id"][pairs + 1]) | (column["at"][pairs] != column["at"][pairs + 1])
             pairs, beside = pairs[long], beside[long]
             order = (column["id"][pairs], column["at"][pairs], column["id"][pairs + 1], column["at"][pairs + 1])
             later = pairs + ((order[0] < order[2]) | ((order[0] == order[2]) & (order[1] < order[3])))
@@ -174,11 +176,14 @@ def _coverer(length: int):
 
             for first, size in zip(opens[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
                 part = slice(first, first + size)
-                earliest = np.empty(size, dtype=np.int64)
-                earliest[np.lexsort((column["at"][part], column["id"][part]))] = np.arange(size)
+                ids, places = column["id"][part], column["at"][part]
+                order = np.lexsort((places, ids))
+                other = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(places[order]) != 0))
+                place = np.empty(size, dtype=np.int64)  # equal for rows delivered twice
+                place[order] = np.cumsum(other)
                 groups = maximal_groups(common[first + 1 : first + size].tolist(), left[part], length)
                 for a, b, members in groups:
-                    again = first + np.delete(members, np.argmin(earliest[members]))
+                    again = first + members[place[members] > place[members].min()]
                     before[again] = np.maximum(before[again], a)
                     after[again] = np.maximum(after[again], b)
             found = np.flatnonzero(after)
@@ -208,7 +213,8 @@ def repeated_bytes(
     Returns one row per input row: the id, ``n_bytes``, ``n_removed``, ``spans`` (the removed
     byte ranges, none touching another) and ``kept`` (the remaining bytes; a cut may fall
     inside a character). A null text is empty; a shorter text loses nothing. A row without an
-    id loses only what it repeats itself. Other columns are ignored. An empty table gives an
+    id loses only what it repeats itself. Rows delivered twice, with one id and text, count as
+    one document and come back twice. Other columns are ignored. An empty table gives an
     empty result.
     """
     reach = length - GRAM
