@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import contextlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def landed_files(spark: SparkSession, landing: str, schema, files_per_trigger: int | None) -> DataFrame:
+    """A stream of the Parquet files landing in a folder, ``files_per_trigger`` to a micro-batch.
+
+    With None, one micro-batch takes all files that have landed since the last. That suits
+    deliveries of several files, which are written side by side and so have no order among
+    themselves.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
+
+
 @contextlib.contextmanager
 def stream_settings(spark: SparkSession, state_partitions: int | None, rocksdb: bool):
     """Settings a streaming query fixes when it first starts.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickvane.functions.time import bucket_start, round_half_up
 from tickvane.operators.bars import order_key
 from tickvane.sources.bar_store import merge_delivery, read_bars
-from tickvane.streaming import stream_settings
+from tickvane.streaming import landed_files, stream_settings
 
 
 def stream_ohlcv(
@@ -60,7 +60,7 @@ def run_bar_stream(
     schema,
     out: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     lateness: str = "10 minutes",
     state_partitions: int | None = None,
     rocksdb: bool = True,
@@ -70,9 +70,10 @@ def run_bar_stream(
     Progress lives in ``checkpoint``; running again later resumes with the
     files that arrived since, and never emits a bar twice. Bars go to a
     Parquet file sink at ``out`` whose commit log makes each batch visible
-    exactly once.
+    exactly once. With ``files_per_trigger`` None, everything that landed since
+    the last run is one micro-batch, in which no trade is late.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    stream = landed_files(spark, landing, schema, files_per_trigger)
     with stream_settings(spark, state_partitions, rocksdb):
         query = (
             stream_ohlcv(stream, lateness=lateness)

@@ -16,7 +16,7 @@ from tickvane.functions.pages import page_name_parts
 
 from tickvane.operators.pages import CURSOR, pages_to_trades, parse_pages, split_pages
 from tickvane.sources.pages import append_page_trades
-from tickvane.streaming import stream_settings
+from tickvane.streaming import landed_files, stream_settings
 
 TRADE_COLS = ["venue", "symbol", "since", "pos", "ts", "price", "amount", "side", "order_type", "fetched_at"]
 
@@ -62,20 +62,20 @@ def run_page_stream(
     schema,
     out: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     state_partitions: int | None = None,
     rocksdb: bool = True,
 ) -> None:
     """Ingests every fetch file available under ``landing`` and stops.
 
     Progress lives in ``checkpoint``: a later run continues with the files
-    that arrived since.
+    that arrived since. With ``files_per_trigger`` None, they are one micro-batch.
     """
 
     def append(trades: DataFrame, batch: int) -> None:
         append_page_trades(trades.dropDuplicates([*CURSOR, "fetched_at", "pos"]), out)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    stream = landed_files(spark, landing, schema, files_per_trigger)
     with stream_settings(spark, state_partitions, rocksdb):
         query = (
             stream_page_trades(stream)
