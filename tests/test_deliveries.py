@@ -1,4 +1,4 @@
-"""Deliveries of several files."""
+"""Deliveries of several files, and stores that work out what they append once."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tickvane.sources.pages import append_page_trades, read_page_trades
 from tickvane.streaming.bars import run_bar_stream
 
 
@@ -23,3 +24,25 @@ def test_files_of_one_delivery_share_a_batch(spark, scratch_dir):
     later.write.mode("append").parquet(f"{root}/landing")
     run_bar_stream(spark, *paths, files_per_trigger=None, state_partitions=2, rocksdb=False)
     assert sorted(r.open for r in spark.read.parquet(f"{root}/bars").collect()) == [1.0, 2.0]
+
+
+def test_page_trades_are_worked_out_once(spark, scratch_dir):
+    store = tempfile.mkdtemp(dir=scratch_dir) + "/trades"
+    worked = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def cursor(since):
+        worked.add(1)
+        return since
+
+    trades = spark.range(6).select(
+        F.lit("v").alias("venue"),
+        F.lit("A").alias("symbol"),
+        cursor(F.col("id") % 2).alias("since"),
+        F.col("id").cast("int").alias("pos"),
+        F.lit("2025-01-01 10:00:00").cast("timestamp").alias("ts"),
+        F.lit("2025-01-02 10:00:00").cast("timestamp").alias("fetched_at"),
+    )
+    append_page_trades(trades, store)
+    assert worked.value == 6
+    assert read_page_trades(spark, store).count() == 6
