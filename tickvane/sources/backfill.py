@@ -17,12 +17,16 @@ import datetime as dt
 import json
 import time
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Fetches handed to Spark at a time; bodies reach tens of kilobytes.
+FRAME_FETCHES = 50
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("venue", T.StringType()),
@@ -120,8 +124,8 @@ def backfill_pages(
             for r in pdf.itertuples(index=False):
                 until = int(r.until) if has_until and pd.notna(r.until) else None
                 walk = walk_chain(r.venue, r.symbol, int(r.since), fetch, until, attempts, backoff_s, delay_s, max_pages)
-                for page in walk:
-                    yield pd.DataFrame([page], columns=[f.name for f in FETCH_SCHEMA.fields])
+                while pages := list(islice(walk, FRAME_FETCHES)):
+                    yield pd.DataFrame(pages, columns=[f.name for f in FETCH_SCHEMA.fields])
 
     # Text, since pandas would round 19-digit cursors if some of them were missing.
     until = [F.col("until").cast("string").alias("until")] if has_until else []
