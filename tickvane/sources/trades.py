@@ -58,7 +58,19 @@ def json_number(text, key: str) -> Column:
 _FIXED_WIDTH = {"bigint", "int", "smallint", "tinyint", "double", "float", "boolean", "timestamp", "timestamp_ntz", "date"}
 
 
-def dedup_trades(trades: DataFrame, key: str = "trade_id") -> DataFrame:
+#: Trades of one task where they are held in hash tables, at some 500 bytes each.
+TASK_TRADES = 500_000
+
+
+def trade_tasks(trades: DataFrame) -> int:
+    """How many tasks to spread ``trades`` over, so that memory per task stays the same as they grow.
+
+    Counts the rows, which is cheap for stored tables.
+    """
+    return max(trades.sparkSession.sparkContext.defaultParallelism, -(-trades.count() // TASK_TRADES))
+
+
+def dedup_trades(trades: DataFrame, key: str = "trade_id", tasks: int | None = None) -> DataFrame:
     """One row per trade id; repeated deliveries are whole-row copies.
 
     Values never decide repeats: two trades with equal values and different
@@ -66,14 +78,16 @@ def dedup_trades(trades: DataFrame, key: str = "trade_id") -> DataFrame:
     evenly however skewed the pairs are; copies meet in one task and collapse
     there. Text columns ride in the grouping key (copies agree on them) so
     that Spark keeps a hash aggregate instead of sorting every trade.
+    ``tasks`` defaults to :func:`trade_tasks`, which counts the rows first.
     """
+    tasks = tasks or trade_tasks(trades)
     text_cols = [c for c, t in trades.dtypes if c != key and t not in _FIXED_WIDTH]
     fixed_cols = [c for c, t in trades.dtypes if c != key and t in _FIXED_WIDTH]
     out = (
-        trades.repartition(key)
+        trades.repartition(tasks, key)
         .groupBy(key, *text_cols)
         .agg(*[F.first(c).alias(c) for c in fixed_cols])
-    ) if fixed_cols else trades.repartition(key).dropDuplicates([key, *text_cols])
+    ) if fixed_cols else trades.repartition(tasks, key).dropDuplicates([key, *text_cols])
     return out.select(*trades.columns)
 
 
