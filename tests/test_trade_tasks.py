@@ -33,3 +33,12 @@ def test_hourly_bars(spark, feed, monkeypatch, capsys):
     got = bars.hourly_ohlcv(spark, feed)
     assert _tasks_by_trade(got, capsys) == ["20"]
     assert got.selectExpr("sum(volume)").first()[0] == 1000
+
+
+def test_bars_of_all_widths(spark, feed, monkeypatch, capsys):
+    monkeypatch.setattr(trades, "TASK_TRADES", 100)
+    got = bars.ohlcv_intervals(spark, feed)
+    assert _tasks_by_trade(got, capsys) == ["20"]
+    assert got.rdd.getNumPartitions() == 20
+    volumes = got.groupBy("width_s").agg({"volume": "sum"}).collect()
+    assert len(volumes) == 6 and all(volume == 1000 for _, volume in volumes)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tickvane.operators.bars import STANDARD_WIDTHS, ohlcv, ohlcv_widths
 from tickvane.session import read_table, use_utc
-from tickvane.sources.trades import dedup_trades
+from tickvane.sources.trades import dedup_trades, trade_tasks
 
 _TRADE_COLS = ["trade_id", "venue", "symbol", "ts", "price", "amount"]
 
 
-def feed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_trades(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
     """The typed feed, one row per trade id, only the columns bars need."""
     ticks = read_table(spark, tables_dir, "trade_ticks").select(*_TRADE_COLS)
-    return dedup_trades(ticks.where(ticks.price.isNotNull()))
+    return dedup_trades(ticks.where(ticks.price.isNotNull()), tasks=tasks)
 
 
 def hourly_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def vwap_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ohlcv_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars at 1, 5 and 15 minutes, 1 and 4 hours and 1 day in one table."""
     use_utc(spark)
-    return ohlcv_widths(feed_trades(spark, tables_dir), STANDARD_WIDTHS, keys=("venue", "symbol"))
+    tasks = trade_tasks(read_table(spark, tables_dir, "trade_ticks"))
+    return ohlcv_widths(feed_trades(spark, tables_dir, tasks), STANDARD_WIDTHS, keys=("venue", "symbol"), tasks=tasks)
 
 
 #: Reference SQL (DuckDB) for hourly_ohlcv: one row per trade id, null prices
