@@ -35,6 +35,13 @@ def test_hourly_bars(spark, feed, monkeypatch, capsys):
     assert got.selectExpr("sum(volume)").first()[0] == 1000
 
 
+def test_weighted_prices(spark, feed, monkeypatch, capsys):
+    monkeypatch.setattr(trades, "TASK_TRADES", 100)
+    got = bars.vwap_hourly(spark, feed)
+    assert _tasks_by_trade(got, capsys) == ["20"]
+    assert got.where("vwap BETWEEN low AND high").selectExpr("sum(volume)").first()[0] == 1000
+
+
 def test_bars_of_all_widths(spark, feed, monkeypatch, capsys):
     monkeypatch.setattr(trades, "TASK_TRADES", 100)
     got = bars.ohlcv_intervals(spark, feed)
