@@ -49,3 +49,9 @@ def test_bars_of_all_widths(spark, feed, monkeypatch, capsys):
     assert got.rdd.getNumPartitions() == 20
     volumes = got.groupBy("width_s").agg({"volume": "sum"}).collect()
     assert len(volumes) == 6 and all(volume == 1000 for _, volume in volumes)
+
+
+@pytest.mark.parametrize("job", [bars.hourly_ohlcv, bars.vwap_hourly])
+def test_hours_are_spread_by_the_number_of_trades(spark, feed, monkeypatch, job):
+    monkeypatch.setattr(trades, "TASK_TRADES", 100)
+    assert job(spark, feed).rdd.getNumPartitions() == 20

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.operators.bars import STANDARD_WIDTHS, ohlcv, ohlcv_widths
@@ -18,17 +20,22 @@ def feed_trades(spark: SparkSession, tables_dir: str, tasks: int | None = None)
     return dedup_trades(ticks.where(ticks.price.isNotNull()), tasks=tasks)
 
 
+def _hourly_bars(spark: SparkSession, tables_dir: str, more: Sequence[Column] = ()) -> DataFrame:
+    """Hourly bars of the feed; both shuffles take as many tasks as its trades call for."""
+    use_utc(spark)
+    tasks = trade_tasks(read_table(spark, tables_dir, "trade_ticks"))
+    return ohlcv(feed_trades(spark, tables_dir, tasks), width_seconds=3600, more=more, tasks=tasks)
+
+
 def hourly_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly OHLCV bars per venue and pair from the typed trade feed."""
-    use_utc(spark)
-    return ohlcv(feed_trades(spark, tables_dir), keys=("venue", "symbol"), width_seconds=3600)
+    return _hourly_bars(spark, tables_dir)
 
 
 def vwap_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly bars with the average price weighted by volume; null where no volume has a price."""
-    use_utc(spark)
     traded = F.try_divide(F.sum(F.col("price") * F.col("amount")), F.sum("amount"))
-    return ohlcv(feed_trades(spark, tables_dir), width_seconds=3600, more=[traded.alias("vwap")])
+    return _hourly_bars(spark, tables_dir, more=[traded.alias("vwap")])
 
 
 def ohlcv_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
