@@ -6,13 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tickvane.llm.components import components
 from tickvane.llm.near_texts import near_texts
 from tickvane.llm.near_vectors import near_vectors
-from tickvane.llm.repeated_bytes import repeated_bytes
+from tickvane.llm.repeated_bytes import _coverer, repeated_bytes
 from tickvane.llm.repeated_words import repeated_words
 
 DOCS = "doc_id long, text string, n_words string"  # the last column clashes with a result
@@ -149,3 +150,28 @@ def test_rows_delivered_twice_keep_their_bytes(spark):
     assert removed == [(5, 0), (5, 0), (6, len(text)), (7, 0), (7, 0), (8, 119), (8, 119)]
     pair = repeated_bytes(spark.createDataFrame(rows[:2], "doc_id long, text string"))
     assert [r["n_removed"] for r in pair.collect()] == [0, 0]
+
+
+def test_copies_of_a_passage_are_compared_once(monkeypatch):
+    """Suffixes with equal surroundings go to the earliest; no interval tree is built for them."""
+    monkeypatch.setattr("tickvane.llm.repeated_bytes.maximal_groups", None)
+    n, left, right = 500, b"l" * 68, b"r" * 68
+    zeros = [0] * n
+    batch = pa.RecordBatch.from_pydict({
+        "id": [*range(n, 0, -1)], "at": [70] * n, "key": zeros, "low": zeros, "high": zeros, "own": zeros,
+        "left": [left] * n, "right": [right] * n, "repeats": [False] * n,
+    })
+    found = pa.Table.from_batches(_coverer(100)(iter([batch]))).to_pylist()
+    assert sorted(r["id"] for r in found) == [*range(2, n + 1)]
+    assert {(r["start"], r["end"]) for r in found} == {(2, 170)}
+
+
+def test_texts_that_repeat_themselves_without_an_id_or_delivered_twice(spark):
+    rng = random.Random(9)
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(None, a + a), (None, a), (5, b + b), (5, b + b), (6, c), (7, "")]
+    found = repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in found)
+    assert removed[2:] == [(5, 600, 300), (5, 600, 300), (6, 300, 0), (7, 0, 0)]
+    # without an id, only places whose surroundings repeat too are found
+    assert removed[0] == (0, 300, 0) and 200 <= removed[1][2] <= 300

op6_repeated_byte_removal: copies of a passage are compared once

Symptom: Most CPU time went into Python code that compares places sharing a 32-byte string, and it repeated the work for every copy of the same passage.
Evidence: Over 0.51 GB the job took 779 CPU seconds a GB, of them 567 in Python, 207 in the JVM and 5 in GC. The comparing stage alone took 181 of 375 task seconds.
Fix: Places with equal surroundings are now settled against the earliest of them, and only that one enters the suffix array's interval tree. Groups are marked in batches, and a text is searched for its own repeats a second time only if it has some.
Effect: at 0.6 GB of input CPU 814 -> 681 s, shuffle 2.52 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 20100 -> 10022 s, shuffle 36.24 -> 36.35 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 108 -> 49 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 0.6 GB of input CPU 980 -> 790 s, shuffle 1.73 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,9 +15,11 @@ the left for all, and the occurrences up to there form a maximal group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from tickvane.llm import text as tx
 GRAM = 32
 #: Most suffixes of one anchor, on average, in a block that is compared at once.
 BLOCK_ROWS = 4096
+#: Maximal groups whose members are marked together.
+GROUPS_AT_ONCE = 64
 
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -36,13 +40,12 @@ class _Anchors:
 
     def __init__(self, texts: tx.Texts, length: int):
         data, offsets = texts.data, texts.offsets
-        n, width = len(data) - GRAM + 1, length - GRAM + 1
+        width = length - GRAM + 1
         self.at = np.zeros(0, dtype=np.int64)
         hashes = tx.ByteHashes(data)
         if len(data) >= length:
-            start = np.arange(n)
-            grams = hashes(start, start + GRAM)
-            least = (grams & ~_PLACE) | start.astype(np.uint64)
+            grams = hashes.all(GRAM)
+            least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
             reach = 1
             while reach * 2 <= width:
                 least = np.minimum(least[:-reach], least[reach:])
@@ -100,7 +103,8 @@ def maximal_groups(
     left context, read backwards. Yields (bytes to the left, bytes to the right, members) for
     every group whose string has ``length`` bytes at least.
     """
-    order = np.lexsort(left.T[::-1])
+    contexts = [row.tobytes() for row in left]
+    order = np.array(sorted(range(len(contexts)), key=contexts.__getitem__))  # equal beginnings meet
     rank = np.empty(len(order), dtype=np.int64)
     rank[order] = np.arange(len(order))
     for after, first, last in _intervals(right):
@@ -144,22 +148,65 @@ def _complete(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) ->
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _changes(table: pa.Table, columns: list[str]) -> np.ndarray:
+    """True for each row that differs in one of the columns from the row before it."""
+    new = np.ones(table.num_rows, dtype=bool)
+    new[1:] = False
+    for name in columns:
+        column = table[name].chunk(0)
+        differs = pc.not_equal(column.slice(1), column.slice(0, len(column) - 1))
+        new[1:] |= differs.to_numpy(zero_copy_only=False)
+    return new
+
+
+def _earliest(table: pa.Table, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of the suffixes with equal surroundings, and those that start later.
+
+    A later one shares its whole surroundings with the earliest, so no other suffix can tell
+    more about it. Nor is it needed for others: they share as much with the earliest.
+    """
+    new = _changes(table, [*keys, "right", "left"])
+    ids, places, same = table["id"].to_numpy(), table["at"].to_numpy(), np.cumsum(new) - 1
+    first = np.lexsort((places, ids, same))[new]
+    of = first[same]
+    return first, np.flatnonzero((ids != ids[of]) | (places != places[of]))
+
+
 def _coverer(length: int):
-    """From sorted suffixes: the range around each anchor that also occurs earlier."""
+    """From sorted suffixes: the range around each anchor that also occurs earlier.
+
+    Marks of texts that repeat themselves pass through as empty ranges.
+    """
     keys = ["key", "low", "high"]
 
+    def ranges(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, starts, ends)], ["id", "start", "end"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _complete(batches, keys, 4096):
+            marked = np.flatnonzero(table["repeats"].to_numpy())
+            if len(marked):
+                nothing = np.zeros(len(marked), dtype=np.int64)
+                yield ranges(table["id"].to_numpy()[marked], nothing, nothing)
+            first, later = _earliest(table, keys)
+            before = pc.binary_length(table["left"].chunk(0)).to_numpy()
+            after = GRAM + pc.binary_length(table["right"].chunk(0)).to_numpy()
+            later = later[(before + after)[later] >= length]
+            if len(later):
+                at = table["at"].to_numpy()[later]
+                yield ranges(table["id"].to_numpy()[later], at - before[later], at + after[later])
+
+            group = np.cumsum(_changes(table, keys))[first]
+            first = first[np.bincount(group)[group] > 1]
+            if not len(first):
+                continue
+            table = table.take(pa.array(first)).combine_chunks()
             n = table.num_rows
-            column = {c: table[c].to_numpy() for c in ["id", "at", "own", *keys]}
+            column = {c: table[c].to_numpy() for c in ["id", "at"]}
             ends = -1 - np.arange(n, dtype=np.int32)  # the end of a text equals nothing
             right = _matrix(table["right"].chunk(0), length - GRAM, ends)
             left = _matrix(table["left"].chunk(0), length - GRAM, ends)
-            new = np.ones(n, dtype=bool)
-            new[1:] = False
-            for key in keys:
-                new[1:] |= column[key][1:] != column[key][:-1]
-            opens = np.flatnonzero(new)
+            opens = np.flatnonzero(_changes(table, keys))
             sizes = np.diff(np.append(opens, n))
             common = GRAM + np.append(0, _common(right[:-1], right[1:]))
             before, after = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
@@ -182,17 +229,18 @@ def _coverer(length: int):
                 place = np.empty(size, dtype=np.int64)  # equal for rows delivered twice
                 place[order] = np.cumsum(other)
                 groups = maximal_groups(common[first + 1 : first + size].tolist(), left[part], length)
-                for a, b, members in groups:
-                    again = first + members[place[members] > place[members].min()]
-                    before[again] = np.maximum(before[again], a)
-                    after[again] = np.maximum(after[again], b)
+                while some := list(islice(groups, GROUPS_AT_ONCE)):
+                    a, b, members = zip(*some, strict=True)
+                    counts, members = [len(m) for m in members], np.concatenate(members)
+                    places = place[members]
+                    least = np.minimum.reduceat(places, np.cumsum([0, *counts[:-1]]))
+                    again = places > np.repeat(least, counts)
+                    np.maximum.at(before[part], members[again], np.repeat(a, counts)[again])
+                    np.maximum.at(after[part], members[again], np.repeat(b, counts)[again])
             found = np.flatnonzero(after)
             if len(found):
                 at = column["at"][found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column["id"][found]), pa.array(at - before[found]), pa.array(at + after[found])],
-                    ["id", "start", "end"],
-                )
+                yield ranges(column["id"][found], at - before[found], at + after[found])
 
     return run
 
@@ -247,6 +295,8 @@ def repeated_bytes(
             place = np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)
             use = np.flatnonzero((listed[place] == wanted) & ~a.again)
             at, low, high = a.at[use], a.low[use], a.high[use]
+            # a text that repeats itself is marked at its first suffix
+            marks = np.append(True, np.diff(a.rows[use]) > 0)[: len(use)] & np.isin(a.rows[use], a.rows[a.again])
             data = texts.data.tobytes()
             back = data[::-1]
             n = len(data)
@@ -260,20 +310,34 @@ def repeated_bytes(
                     pa.array(blocks[place[use]]),
                     pa.array(left, pa.binary()),
                     pa.array(right, pa.binary()),
+                    pa.array(marks),
                 ],
-                ["id", "at", "key", "blocks", "left", "right"],
+                ["id", "at", "key", "blocks", "left", "right", "repeats"],
             )
 
+    def own_repeats(texts: tx.Texts, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ranges in ``rows`` that occur earlier in the same row."""
+        at = 0
+        for some in tx.slices(iter([texts.rows.take(pa.array(rows))]), "text"):
+            a = _Anchors(some, length)
+            own = a.again & (a.high - a.low >= length)
+            shift = (texts.offsets[rows[at : at + len(some)]] - some.offsets[:-1])[a.rows[own]]
+            yield a.low[own] + shift, a.high[own] + shift
+            at += len(some)
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in tx.slices(batches, "text"):
-            a = _Anchors(texts, length)
-            own = a.again & (a.high - a.low >= length)
-            starts, ends = [a.low[own]], [a.high[own]]
             spans = texts.rows.column("spans")
             spans = spans.fill_null([]) if spans.null_count else spans
-            shift = np.repeat(texts.offsets[:-1], spans.value_lengths().to_numpy())
-            starts.append(spans.flatten().field("start").to_numpy() + shift)
-            ends.append(spans.flatten().field("end").to_numpy() + shift)
+            theirs = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
+            spans = spans.flatten()
+            starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
+            repeats = texts.rows.column("id").is_null().to_numpy(zero_copy_only=False)
+            repeats[theirs[starts == ends]] = True
+            starts, ends = [starts + texts.offsets[theirs]], [ends + texts.offsets[theirs]]
+            for low, high in own_repeats(texts, np.flatnonzero(repeats)):
+                starts.append(low)
+                ends.append(high)
             gone = tx.covered(np.concatenate(starts), np.concatenate(ends), len(texts.data))
             opens, closes = gone.copy(), gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -322,7 +386,8 @@ def repeated_bytes(
     dealt = (
         rows.join(shared, "id", "left")
         .mapInArrow(
-            suffixes, "id long, at long, key long, blocks long, left binary, right binary"
+            suffixes,
+            "id long, at long, key long, blocks long, left binary, right binary, repeats boolean",
         )
         .withColumn("own", F.pmod(F.xxhash64("id", "at"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -333,7 +398,7 @@ def repeated_bytes(
     order = ["key", "low", "high"]
     spans = (
         dealt.repartition(*order)
-        .sortWithinPartitions(*order, "right")
+        .sortWithinPartitions(*order, "right", "left")
         .mapInArrow(_coverer(length), "id long, start long, end long")
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))

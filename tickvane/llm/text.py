@@ -68,6 +68,11 @@ class ByteHashes:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
+    def all(self, length: int) -> np.ndarray:
+        """Fingerprints of every range of ``length`` bytes, by the place of the first."""
+        n = max(len(self.sums) - length, 0)
+        return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
+
 
 @dataclass
 class Texts:
