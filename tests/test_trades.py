@@ -49,6 +49,33 @@ def test_malformed_lines(spark):
     assert good.count() + bad.count() == len(lines)
 
 
+def test_merge_opens_only_the_days_of_its_trades(spark, scratch_dir):
+    import datetime as dt
+    import glob
+    import os
+
+    from tickvane.sources.bar_store import merge_delivery, read_bars
+
+    base = os.path.join(scratch_dir, "days")
+    schema = "trade_id long, venue string, symbol string, ts timestamp, price double, amount double"
+
+    def merge(*rows):
+        trades = [(i, "v", "AB", ts, float(i), 1.0) for i, ts in rows]
+        return merge_delivery(spark, spark.createDataFrame(trades, schema), f"{base}/t", f"{base}/b", merge_id=rows[0][0])
+
+    first, second = dt.datetime(2025, 1, 1, 5), dt.datetime(2025, 1, 2, 5)
+    assert merge((1, first), (2, second), (3, None)) == 3
+    for path in glob.glob(f"{base}/t/bar_date=2025-01-02/*.parquet"):
+        with open(path, "wb") as f:
+            f.write(b"made up for this test: not a Parquet file")
+    # A trade without a time has no day, so it is not recognised as stored.
+    assert merge((4, first), (1, first), (4, first), (3, None)) == 2
+    assert [(r.bar_ts, r.open, r.close, r.volume) for r in read_bars(spark, f"{base}/b").orderBy("bar_ts").collect()] == [
+        (first, 1.0, 4.0, 2.0),
+        (second, 2.0, 2.0, 1.0),
+    ]
+
+
 def test_upsert_touches_only_new_hours(spark, scratch_dir):
     import os
 

stream_amended_bars: a merge opens only the days its trades fall in

Symptom: Each micro-batch read the whole stored trade table twice, so the work of a merge grew with the history, not with the delivery. The delivery itself was read three times.
Evidence: Over 2.4 million trades the query read 26,059,431 rows and shuffled 680 MB; the stored trades were scanned in full for each batch although it touched about 23 of 90 days.
Fix: One pass over the trade times counts the delivery by day. The merge uses these days to filter the store's folders, and the total to spread the trades, which replaces a count and a second removal of repeats.
Effect: at 1 GB of input CPU 1136 -> 1079 s, shuffle 7.27 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 337 -> 201 MB; at 6 GB of input CPU 4928 -> 3771 s, shuffle 46.17 -> 33.66 GB, spill 0.00 -> 0.00 GB, read 39.71 -> 28.33 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 307 -> 268 MB; with hot keys, at 1 GB of input CPU 1255 -> 1018 s, shuffle 7.27 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.73 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 337 -> 252 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickvane.functions.time import bucket_start
 from tickvane.operators.bars import ohlcv
 from tickvane.sources.pages import read_if_exists, read_stored
-from tickvane.sources.trades import dedup_trades
+from tickvane.sources.trades import dedup_trades, trade_tasks
 from tickvane.sources.writes import write_partitioned
 
 KEYS = ["venue", "symbol"]
@@ -49,11 +49,14 @@ def merge_delivery(
     microseconds. ``more`` adds named aggregates to each bar, which may use
     ``more_trade_cols`` of the trades besides the usual ones.
     """
-    new = _with_hour(dedup_trades(trades.select(*TRADE_COLS, *more_trade_cols)))
+    by_day = _with_hour(trades.select("ts")).groupBy(F.unix_date("bar_date").alias("day")).count().collect()
+    tasks = trade_tasks(trades, sum(r["count"] for r in by_day))
+    new = _with_hour(dedup_trades(trades.select(*TRADE_COLS, *more_trade_cols), tasks=tasks))
     stored = read_if_exists(spark, trade_path)
     if stored is not None:
-        seen = stored.join(new.select("bar_date").distinct(), "bar_date", "left_semi").select("bar_date", "trade_id")
-        new = new.join(seen, ["bar_date", "trade_id"], "left_anti")
+        # Days as plain values: Spark then opens only their folders, however many the store has.
+        stored = stored.where(F.unix_date("bar_date").isin([r["day"] for r in by_day if r["day"] is not None]))
+        new = new.join(stored.select("bar_date", "trade_id"), ["bar_date", "trade_id"], "left_anti")
     # Checkpoint, not persist: appending to the store below makes Spark
     # re-cache every cached plan that reads it, which would turn "trades not
     # yet stored" into nothing. A checkpoint cuts the plan from the store.

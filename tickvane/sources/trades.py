@@ -62,12 +62,13 @@ _FIXED_WIDTH = {"bigint", "int", "smallint", "tinyint", "double", "float", "bool
 TASK_TRADES = 500_000
 
 
-def trade_tasks(trades: DataFrame) -> int:
+def trade_tasks(trades: DataFrame, count: int | None = None) -> int:
     """How many tasks to spread ``trades`` over, so that memory per task stays the same as they grow.
 
-    Counts the rows, which is cheap for stored tables.
+    Counts the rows unless their ``count`` is given, which is cheap for stored tables.
     """
-    return max(trades.sparkSession.sparkContext.defaultParallelism, -(-trades.count() // TASK_TRADES))
+    count = trades.count() if count is None else count
+    return max(trades.sparkSession.sparkContext.defaultParallelism, -(-count // TASK_TRADES))
 
 
 def dedup_trades(trades: DataFrame, key: str = "trade_id", tasks: int | None = None) -> DataFrame:
