@@ -57,6 +57,34 @@ def test_each_hour_comes_from_its_fuller_source(spark):
     assert keys(read_history(spark, path)) == sorted([*want, ("B", "feed", 14, 0)])
 
 
+def test_a_history_is_read_without_a_join_until_hours_are_replaced(spark):
+    def joins(df) -> bool:
+        return "Join" in df._jdf.queryExecution().optimizedPlan().toString()
+
+    feed = trades_of(spark, [("A", i, 0, at(i), 1.0, 1.0) for i in range(4)])
+    path = new_output_dir(spark, "history-test")
+    assert merge_history({"feed": feed}, path) == 4
+    assert not joins(read_history(spark, path)) and len(keys(read_history(spark, path))) == 4
+
+    assert merge_history({"feed": feed.unionByName(trades_of(spark, [("A", 9, 0, at(1.5), 1.0, 1.0)]))}, path) == 1
+    assert joins(read_history(spark, path))
+    assert [k[2] for k in keys(read_history(spark, path))] == [0, 1, 2, 3, 9]
+
+
+@pytest.mark.parametrize("counted", [True, False])
+def test_trades_that_no_hour_names_stay_hidden(spark, counted):
+    """After a merge that ended while its hours were written, or in a table without their number."""
+    feed = trades_of(spark, [("A", i, 0, at(i), 1.0, 1.0) for i in range(4)])
+    path, cut = new_output_dir(spark, "history-test"), new_output_dir(spark, "history-test")
+    merge_history({"feed": feed}, path)
+    read_stored(spark, f"{path}/trades").write.partitionBy("date").parquet(f"{cut}/trades")
+    hours = read_stored(spark, f"{path}/hours").where(f"hour < '{at(3)}'")
+    (hours if counted else hours.drop("merged")).write.parquet(f"{cut}/hours")
+    assert [k[2] for k in keys(read_history(spark, cut))] == [0, 1, 2]
+    assert merge_history({"feed": feed}, cut) == 1
+    assert [k[2] for k in keys(read_history(spark, cut))] == [0, 1, 2, 3]
+
+
 def test_bars_side_by_side(spark):
     schema = "venue string, symbol string, bar_ts timestamp, open double, high double, low double, close double, volume double"
 

@@ -8,6 +8,8 @@ The history is a folder of two append-only Parquet tables: ``trades``, partition
 and ``hours``, which names for each hour the source, the number and a fingerprint of its trades,
 and the version that holds them. A merge writes only hours that are new or changed, trades first:
 after a failure in between, readers don't see the trades that no hour names. Nothing is removed.
+Each hour also has the number of hours written with it, ``merged``, which tells readers whether
+they can take a version as it is.
 """
 
 from __future__ import annotations
@@ -81,12 +83,26 @@ def merge_history(sources: Mapping[str, DataFrame], path: str) -> int:
         rows = trades.join(chosen, [*HOUR, "source"], "left_semi").select(*TRADE_COLS, "hour")
         rows = rows.withColumn("date", F.to_date("hour")).withColumn("version", F.lit(version))
         write_partitioned(rows, f"{path}/trades", ["date"], mode="append", sort_by=["venue", "symbol", "ts"])
-        chosen.write.mode("append").parquet(f"{path}/hours")
+        chosen.withColumn("merged", F.lit(written).cast("long")).write.mode("append").parquet(f"{path}/hours")
     return written
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The trades of each hour's last version."""
-    hours = _newest(read_stored(spark, f"{path}/hours")).select(*HOUR, "version")
+    """The trades of each hour's last version.
+
+    A version whose hours are all there and all the last is read as it is. Only trades of versions
+    that were replaced in part, or written in part, are joined with the hours.
+    """
+    hours = read_stored(spark, f"{path}/hours")
     trades = read_stored(spark, f"{path}/trades")
-    return trades.join(hours, [*HOUR, "version"], "left_semi").select(*TRADE_COLS)
+    if "merged" not in hours.columns:  # written before this column was kept
+        hours = hours.withColumn("merged", F.lit(None).cast("long"))
+    last = hours.groupBy(*HOUR).agg(F.max(F.struct("version", "merged")).alias("last")).select(*HOUR, "last.*")
+    versions = last.groupBy("version").agg(F.count("*").alias("current"), F.max("merged").alias("merged")).collect()
+    whole = [r["version"] for r in versions if r["current"] == r["merged"]]
+    partly = [r["version"] for r in versions if r["current"] != r["merged"]]
+    found = trades.where(F.col("version").isin(whole))
+    if partly:
+        some = trades.where(F.col("version").isin(partly))
+        found = found.unionByName(some.join(last, [*HOUR, "version"], "left_semi"))
+    return found.select(*TRADE_COLS)
